@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from alertsmith import config
+from alertsmith.functions.text import let
 
 # One decimal octet 0-255 without leading zeros (ASCII digits only).
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
@@ -47,12 +48,22 @@ def _block_ranges(blocks, exceptions):
 PRIVATE_RANGES = _block_ranges(config.PRIVATE_IPV4_BLOCKS, config.PRIVATE_IPV4_EXCEPTIONS)
 
 
+_RANGES = _block_ranges(config.PRIVATE_IPV4_BLOCKS, config.PRIVATE_IPV4_EXCEPTIONS)
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element array
+    carries it into a lambda), so a costly sub-expression is neither computed
+    nor copied into the plan more than once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+_RANGES = F.array(*[F.struct(F.lit(lo).cast("bigint").alias("lo"), F.lit(hi).cast("bigint").alias("hi"))
+                    for lo, hi in PRIVATE_RANGES])
+
+
 def in_private_block(c: Column) -> Column:
-    n = ipv4_to_long(c)
-    cond = F.lit(False)
-    for lo, hi in PRIVATE_RANGES:
-        cond = cond | n.between(lo, hi)
-    return cond
+    return let(ipv4_to_long(c), lambda n: F.exists(_RANGES, lambda r: n.between(r["lo"], r["hi"])))
 
 
 def has_private_prefix(c: Column) -> Column:
@@ -64,9 +75,9 @@ def has_private_prefix(c: Column) -> Column:
 
 def is_private(c: Column) -> Column:
     """Private for a valid IPv4 means a private block; other text falls back to prefixes."""
-    return F.when(is_valid_ipv4(c), in_private_block(c)).otherwise(has_private_prefix(c))
+    return let(c, lambda v: F.when(is_valid_ipv4(v), in_private_block(v)).otherwise(has_private_prefix(v)))
 
 
 def is_internal(c: Column) -> Column:
     """Internal only for a valid IPv4 in a private block (IPv6 and other text never are)."""
-    return F.when(is_valid_ipv4(c), in_private_block(c)).otherwise(F.lit(False))
+    return let(c, lambda v: F.when(is_valid_ipv4(v), in_private_block(v)).otherwise(F.lit(False)))

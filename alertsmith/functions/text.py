@@ -38,27 +38,41 @@ def snippet(text: Column, start: Column, end: Column, window: int) -> Column:
     )
 
 
-def matches_with_offsets(text: Column, pattern: str) -> Column:
-    """All non-overlapping matches of ``pattern`` in ``text``, left to right, as
-    ``array<struct<value: string, start: int>>`` with 0-based code-point starts.
-
-    Spark has no "all match positions" function, so the start of each match is
-    the running length of the text between matches (``split`` on the same
-    pattern) plus the matches before it. Both sides use the same matcher, so the
-    gaps and matches interleave exactly.
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and hand it to ``body`` as a lambda variable.
+
+    A one-element array carries the value into the lambda. Use it whenever an
+    array is needed inside another lambda: a lambda body is evaluated once per
+    element, and the optimizer may inline a projected column's defining
+    expression there.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def match_offsets(found: Column, gaps: Column) -> Column:
+    """Pair each regex match with its 0-based start in code points.
+
+    ``found`` holds the matches in order (``regexp_extract_all``) and ``gaps``
+    the text around them (``split`` on the same pattern, limit -1); both come
+    from the same matcher, so gap i precedes match i, and the start of match i
+    is the length of all gaps and matches before it plus gap i. The running
+    sum is one ``aggregate`` pass.
     """
-    found = F.coalesce(F.regexp_extract_all(text, F.lit(pattern), 0), F.array().cast("array<string>"))
-    gaps = F.split(F.coalesce(text, F.lit("")), pattern, -1)
-    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("value"))
-    init = F.struct(F.lit(0).alias("pos"),
-                    F.array().cast("array<struct<value:string,start:int>>").alias("out"))
-
-    def step(acc, p):
-        start = acc["pos"] + F.length(p["gap"])
-        return F.struct(
-            (start + F.length(p["value"])).alias("pos"),
-            F.array_append(acc["out"], F.struct(p["value"].alias("value"), start.alias("start"))).alias("out"),
-        )
-
-    return F.when(F.size(found) == 0, F.array().cast("array<struct<value:string,start:int>>")) \
-        .otherwise(F.aggregate(pairs, init, step, lambda acc: acc["out"]))
+    def body(v, g):
+        steps = F.zip_with(F.slice(g, 1, F.size(v)), v, lambda a, b: F.struct(
+            F.length(a).alias("lg"), F.length(b).alias("lv")))
+        init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<int>").alias("starts"))
+        starts = F.aggregate(steps, init, lambda acc, s: F.struct(
+            (acc["pos"] + s["lg"] + s["lv"]).alias("pos"),
+            F.array_append(acc["starts"], acc["pos"] + s["lg"]).alias("starts")),
+            lambda acc: acc["starts"])
+        return F.zip_with(v, starts, lambda m, st: F.struct(m.alias("value"), st.cast("int").alias("start")))
+
+    return let(found, lambda v: let(gaps, lambda g: body(v, g)))
+
+
+def add_matches(df, text: str, pattern: str, name: str):
+    """Add column ``name``: all matches of ``pattern`` in column ``text`` with
+    their starts, as ``array<struct<value:string,start:int>>`` (empty for null text)."""
+    t = F.coalesce(F.col(text), F.lit(""))
+    return df.withColumn(name, match_offsets(F.regexp_extract_all(t, F.lit(pattern), 0), F.split(t, pattern, -1)))
