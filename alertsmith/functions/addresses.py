@@ -58,12 +58,13 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-_RANGES = F.array(*[F.struct(F.lit(lo).cast("bigint").alias("lo"), F.lit(hi).cast("bigint").alias("hi"))
-                    for lo, hi in PRIVATE_RANGES])
+def _ranges() -> Column:
+    return F.array(*[F.struct(F.lit(lo).cast("bigint").alias("lo"), F.lit(hi).cast("bigint").alias("hi"))
+                     for lo, hi in PRIVATE_RANGES])
 
 
 def in_private_block(c: Column) -> Column:
-    return let(ipv4_to_long(c), lambda n: F.exists(_RANGES, lambda r: n.between(r["lo"], r["hi"])))
+    return let(ipv4_to_long(c), lambda n: F.exists(_ranges(), lambda r: n.between(r["lo"], r["hi"])))
 
 
 def has_private_prefix(c: Column) -> Column:

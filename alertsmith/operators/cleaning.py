@@ -27,7 +27,8 @@ def _is_valid() -> Column:
 def tag_records(parsed: DataFrame) -> DataFrame:
     """Adds ``missing`` (absent required keys, in order) and ``precheck``:
     'malformed', 'missing_fields' or 'candidate' (valid, may still be a duplicate)."""
-    return parsed.withColumn("missing", _missing()) \
+    return parsed.withColumn("missing", F.when(F.col("is_object"), _missing())
+                             .otherwise(F.array().cast("array<string>"))) \
         .withColumn("precheck", F.when(~F.col("is_object"), F.lit("malformed"))
                     .when(F.size("missing") > 0, F.lit("missing_fields"))
                     .otherwise(F.lit("candidate")))

@@ -26,7 +26,10 @@ from alertsmith.functions.addresses import is_private
 from alertsmith.functions.text import add_matches, let, snippet
 
 ELEMENT = "struct<ioc_type:string,value:string,start:int,end:int,is_private:boolean>"
-EMPTY = F.array().cast(f"array<{ELEMENT}>")
+
+
+def _empty() -> Column:
+    return F.array().cast(f"array<{ELEMENT}>")
 
 # Order in which indicator types are listed for one text.
 TYPE_ORDER = ("ip", "url", "domain", "hash_sha256", "hash_sha1", "hash_md5", "email")
@@ -104,7 +107,7 @@ def field_indicators(*cols: str) -> Column:
         v = F.col(c)
         keep = v.isNotNull() & (v != "") & ~is_private(v)
         parts.append(F.when(keep, F.array(_elem("ip", v, F.lit(None), F.lit(None), F.lit(False))))
-                     .otherwise(EMPTY))
+                     .otherwise(_empty()))
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 

@@ -63,9 +63,9 @@ def incident_actions(files: DataFrame) -> DataFrame:
 def incident_kpis(files: DataFrame) -> DataFrame:
     """Headline counts in one pass: incidents, CRITICAL ones, malicious intel rows, actions."""
     d = F.col("doc")
-    malicious = F.size(F.filter(F.coalesce(d["threat_intelligence"], F.array().cast(
-        "array<struct<is_malicious:boolean>>")), lambda e: F.coalesce(e["is_malicious"], F.lit(False))))
-    actions = F.size(F.coalesce(d["automated_responses"], F.array()))
+    malicious = F.coalesce(F.size(F.filter(d["threat_intelligence"],
+                                           lambda e: F.coalesce(e["is_malicious"], F.lit(False)))), F.lit(0))
+    actions = F.coalesce(F.size(d["automated_responses"]), F.lit(0))
     return valid_incidents(files).agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count_if(d["summary"]["severity"] == "CRITICAL").alias("critical"),

@@ -103,3 +103,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed Parquet table with its explicit schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, source: str | None = None,
+                 files_per_batch: int = 1) -> DataFrame:
+    """Read a landed table as a file stream with its explicit schema.
+
+    ``source`` is a landing folder of Parquet files; by default the table's
+    own file in ``tables_dir`` is the whole stream.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if source is None:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(source)

@@ -17,14 +17,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertsmith import config
 from alertsmith.operators.detection import brute_force_rows
 from alertsmith.plans import sinks
 from alertsmith.sources.logs import bind_logs
-from alertsmith.sources.tables import NETLOGS, table_path
+from alertsmith.sources.tables import table_stream
 
 LATENESS = "4 days"
 WINDOW = "1 hour"
@@ -42,8 +42,7 @@ def streaming_log_detection(spark: SparkSession, tables_dir: str, source: str |
     denied_path = os.path.join(root, "denied")
     counts_root = os.path.join(root, "counts")
 
-    logs = (spark.readStream.schema(NETLOGS).option("maxFilesPerTrigger", 1)
-            .parquet(source or table_path(tables_dir, "netlogs")))
+    logs = table_stream(spark, tables_dir, "netlogs", source)
     denied = (bind_logs(logs).filter(brute_force_rows(rules) & F.col("event_time").isNotNull())
               .select("log_id", "src_ip", "event_time")
               .withWatermark("event_time", LATENESS)
@@ -71,7 +70,7 @@ def streaming_log_detection(spark: SparkSession, tables_dir: str, source: str |
     if not paths:
         return spark.createDataFrame([], schema).drop("batch_id")
     updates = spark.read.schema(schema).parquet(*paths)
-    latest = Window.partitionBy("src_ip", "window_start").orderBy(F.col("batch_id").desc())
-    return (updates.withColumn("rn", F.row_number().over(latest)).filter(F.col("rn") == 1)
-            .filter(F.col("attempts") >= threshold)
-            .select("src_ip", "window_start", "attempts", "last_log_id"))
+    latest = (updates.groupBy("src_ip", "window_start")
+              .agg(F.max_by(F.struct("attempts", "last_log_id"), "batch_id").alias("c")))
+    return (latest.select("src_ip", "window_start", "c.attempts", "c.last_log_id")
+            .filter(F.col("attempts") >= threshold))
