@@ -120,3 +120,47 @@ def ingest_tally(tagged: DataFrame, timed_claims: DataFrame) -> DataFrame:
         )).alias("c")).select("c.*")
     return (pre.unionByName(claimed).groupBy("status").agg(F.sum("n").cast("bigint").alias("records"))
             .filter(F.col("records") > 0))
+
+
+# DuckDB statements over a view ``raw_alerts``, for tests. White space is
+# trimmed as Python's str.strip() does (RE2's \s is ASCII only, so the other
+# Unicode spaces are listed).
+_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_TRIM_ID = f"regexp_replace(alert_id, '^{_WS}+|{_WS}+$', '', 'g')"
+_TRIM_TS = f"regexp_replace(ts, '^{_WS}+|{_WS}+$', '', 'g')"
+
+_RECORDS = f"""
+WITH r0 AS (
+  SELECT record_id, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS obj
+  FROM raw_alerts),
+r AS (
+  SELECT record_id, obj IS NOT NULL AS is_object, obj->>'$.alert_id' AS alert_id, obj->>'$.timestamp' AS ts,
+         obj->>'$.alert_name' AS alert_name, obj->>'$.raw_log' AS raw_log
+  FROM r0),
+v AS (
+  SELECT *, is_object AND alert_id IS NOT NULL AND ts IS NOT NULL AND alert_name IS NOT NULL
+            AND raw_log IS NOT NULL AS valid
+  FROM r),
+c AS (
+  SELECT {_TRIM_ID} AS alert_id, min(record_id) AS record_id FROM v WHERE valid GROUP BY 1)
+"""
+
+VALID_RECORDS_SQL = _RECORDS + "SELECT record_id, alert_id FROM v WHERE valid"
+
+ALERT_ID_CLAIMS_SQL = _RECORDS + "SELECT alert_id, record_id FROM c"
+
+INGEST_TALLY_SQL = _RECORDS + f"""
+, t AS (
+  SELECT v.record_id, v.is_object, v.valid, v.ts, c.record_id IS NOT NULL AS claimed,
+         coalesce(try_strptime({_TRIM_TS}, '%Y-%m-%dT%H:%M:%SZ'),
+                  try_strptime({_TRIM_TS}, '%Y-%m-%dT%H:%M:%S.%fZ'),
+                  timezone('UTC', try_strptime({_TRIM_TS}, '%Y-%m-%dT%H:%M:%S%z')),
+                  try_strptime({_TRIM_TS}, '%Y-%m-%d %H:%M:%S'),
+                  try_strptime({_TRIM_TS}, '%Y/%m/%d %H:%M:%S'),
+                  try_strptime({_TRIM_TS}, '%b %d %Y %H:%M:%S')) IS NOT NULL AS timed
+  FROM v LEFT JOIN c ON v.record_id = c.record_id)
+SELECT CASE WHEN NOT is_object THEN 'malformed' WHEN NOT valid THEN 'missing_fields'
+            WHEN NOT claimed THEN 'duplicate' WHEN NOT timed THEN 'bad_timestamp' ELSE 'valid' END AS status,
+       count(*) AS records
+FROM t GROUP BY 1
+"""

@@ -96,3 +96,59 @@ def triage_queue(files: DataFrame, severities=DEFAULT_QUEUE) -> DataFrame:
 def malicious_iocs(files: DataFrame) -> DataFrame:
     rows = incident_iocs(files).filter(F.col("malicious"))
     return rows.drop("malicious").orderBy(F.col("abuse_confidence").desc(), F.col("incident_id"), F.col("pos"))
+
+
+# DuckDB statements of the views over a view ``incident_files``, for tests.
+# A document counts when it is a JSON object with a string incident_id.
+_DOCS = """
+WITH docs AS (
+  SELECT file_path, content FROM incident_files
+  WHERE json_valid(content) AND json_type(content) = 'OBJECT' AND json_type(content, '$.incident_id') = 'VARCHAR')
+"""
+
+INCIDENT_ALERTS_SQL = _DOCS + """
+SELECT file_path, content->>'$.incident_id' AS incident_id, content->>'$.summary.alert_id' AS alert_id,
+       content->>'$.summary.name' AS name, content->>'$.summary.severity' AS severity,
+       (content->>'$.summary.score')::DOUBLE AS score,
+       timezone('UTC', try_strptime(content->>'$.summary.timestamp', '%Y-%m-%dT%H:%M:%S%z')) AS timestamp,
+       content->>'$.summary.mitre_primary_tactic' AS mitre_tactic
+FROM docs
+"""
+
+INCIDENT_IOCS_SQL = _DOCS + """
+SELECT file_path, (pos - 1)::INTEGER AS pos, content->>'$.incident_id' AS incident_id,
+       e->>'$.ioc_value' AS value, e->>'$.ioc_type' AS type, (e->>'$.is_malicious')::BOOLEAN AS malicious,
+       coalesce(e->>'$.vt_malicious', '0') || '/' || coalesce(e->>'$.vt_total', '0') AS vt_score,
+       coalesce((e->>'$.abuse_confidence_score')::INTEGER, 0) AS abuse_confidence,
+       coalesce((e->>'$.otx_pulse_count')::INTEGER, 0) AS otx_pulses,
+       coalesce(array_to_string(CAST(e->'$.malware_families' AS VARCHAR[]), ', '), '') AS malware_families
+FROM docs, unnest(CAST(content->'$.threat_intelligence' AS JSON[])) WITH ORDINALITY AS t(e, pos)
+"""
+
+INCIDENT_ACTIONS_SQL = _DOCS + """
+SELECT file_path, (pos - 1)::INTEGER AS pos, a->>'$.action_id' AS action_id,
+       content->>'$.incident_id' AS incident_id,
+       array_to_string(list_transform(string_split(replace(a->>'$.type', '_', ' '), ' '),
+                       lambda w: upper(w[1]) || lower(w[2:])), ' ') AS type,
+       a->>'$.target' AS target, a->>'$.status' AS status
+FROM docs, unnest(CAST(content->'$.automated_responses' AS JSON[])) WITH ORDINALITY AS t(a, pos)
+"""
+
+INCIDENT_KPIS_SQL = _DOCS + """
+SELECT count(*) AS incidents,
+       count(*) FILTER (WHERE content->>'$.summary.severity' = 'CRITICAL') AS critical,
+       coalesce(sum(len(list_filter(CAST(content->'$.threat_intelligence' AS JSON[]),
+                                    lambda e: (e->>'$.is_malicious')::BOOLEAN))), 0)::BIGINT AS malicious_iocs,
+       coalesce(sum(json_array_length(content->'$.automated_responses')), 0)::BIGINT AS actions
+FROM docs
+"""
+
+SEVERITY_DISTRIBUTION_SQL = _DOCS + """
+SELECT content->>'$.summary.severity' AS severity, count(*) AS incidents
+FROM docs WHERE content->>'$.summary.severity' IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1
+"""
+
+TACTIC_DISTRIBUTION_SQL = _DOCS + """
+SELECT content->>'$.summary.mitre_primary_tactic' AS mitre_tactic, count(*) AS incidents
+FROM docs WHERE content->>'$.summary.mitre_primary_tactic' IS NOT NULL GROUP BY 1
+"""

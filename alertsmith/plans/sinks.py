@@ -230,8 +230,11 @@ def run_alert_triage(spark: SparkSession, d: str, scope: str = "alert",
     publish_once(spark, os.path.join(folder, "rejects"),
                  _parquet(cleaning.alert_rejects(cleaning.tag_records(parsed), claims)))
     alerts = cleaning.normalize_alerts(claims, cfg).withColumn("seq", F.col("record_id"))
+    alerts = spark.read.parquet(publish_once(spark, os.path.join(folder, "alerts"), _parquet(alerts)))
+    iocs = spark.read.parquet(publish_once(spark, os.path.join(folder, "iocs"),
+                                           _parquet(T.scoped_iocs(alerts, scope, cfg.context_window))))
     feed, tech, links = _feed_and_catalog(spark, d)
-    t = T.triage(alerts, feed, tech, links, cfg, scope)
+    t = T.triage(alerts, feed, tech, links, cfg, scope, iocs=iocs)
     ledger = publish_triage(spark, t, d, kind, cfg)
     return T.summary(ledger)
 
@@ -257,8 +260,10 @@ def run_log_triage(spark: SparkSession, d: str, cfg: config.TriageConfig = confi
     det_path = publish_once(spark, os.path.join(folder, "detections"),
                             _parquet(detected_alerts(log_src.bind_logs(load_table(spark, d, "netlogs")), cfg)))
     det = spark.read.parquet(det_path)
+    iocs = spark.read.parquet(publish_once(spark, os.path.join(folder, "iocs"),
+                                           _parquet(T.scoped_iocs(det, "alert", cfg.context_window))))
     feed, tech, links = _feed_and_catalog(spark, d)
-    t = T.triage(det, feed, tech, links, cfg, "alert")
+    t = T.triage(det, feed, tech, links, cfg, "alert", iocs=iocs)
     ledger = publish_triage(spark, t, d, kind, cfg)
     return (ledger.join(det.select("alert_id", "rule", "anchor_log_id", "hits"), "alert_id")
             .select("rule", "anchor_log_id", "src_ip", "dst_ip", "hits", "score", "severity",

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,17 +54,30 @@ def scoped_iocs(alerts: DataFrame, scope: str = "alert", window: int = 50) -> Da
 
 def triage(alerts: DataFrame, feed_reports: DataFrame, techniques: DataFrame, links: DataFrame,
            cfg: config.TriageConfig = config.DEFAULT, scope: str = "alert",
-           iocs: DataFrame | None = None) -> Triage:
-    """Lazily wire the whole tail; nothing runs until an output is used."""
+           iocs: DataFrame | None = None, reuse: bool = True) -> Triage:
+    """Lazily wire the whole tail; nothing runs until an output is used.
+
+    Indicators, reports and scores feed several outputs each. With ``reuse``
+    they are persisted (memory, spilling to disk) on first use, so regex
+    extraction and the feed join run once; a lost block is recomputed from
+    lineage. Jobs that write outputs pass ``iocs`` read back from a written
+    table instead, which also cuts the lineage.
+    """
     alerts = alerts.select(*ALERT_COLUMNS)
     if iocs is None:
         iocs = scoped_iocs(alerts, scope, cfg.context_window)
+        if reuse:
+            iocs = iocs.persist(StorageLevel.MEMORY_AND_DISK)
     reports = enrichment.enrich_iocs(iocs, feed_reports, cfg)
+    if reuse:
+        reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
     evidence = enrichment.alert_evidence(alerts, reports, cfg)
     scored = scoring.score_alerts(
         alerts.select("alert_id", "alert_name", "alert_type", "source", "severity_hint", "mitre_tactic",
                       "src_ip", "dst_ip").join(evidence, "alert_id"), cfg)
     scored = scored.withColumn("recommended_action", scoring.recommended_action(F.col("severity"), cfg))
+    if reuse:
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     ranked = attack.map_techniques(alerts, iocs, techniques, links, cfg)
     tactics = attack.backfill_tactic(alerts, ranked)
     actions = response.plan_responses(scored, reports, cfg)

@@ -22,3 +22,17 @@ def technique_tactics(techniques: DataFrame, links: DataFrame) -> DataFrame:
     return (links.select("technique_id").distinct()
             .join(F.broadcast(techniques.select("technique_id", "tactic")), "technique_id", "left")
             .select("technique_id", F.coalesce("tactic", F.lit("Unknown")).alias("tactic")))
+
+
+# DuckDB statements of the resolved links and technique tactics over views
+# ``attack_techniques`` and ``attack_links``, for tests.
+CATALOG_LINKS_SQL = """
+SELECT l.link_kind, l.link_key, l.technique_id, t.technique_id IS NOT NULL AS in_catalog, t.tactic, t.severity
+FROM (SELECT DISTINCT link_kind, link_key, technique_id FROM attack_links) l
+LEFT JOIN attack_techniques t USING (technique_id)
+"""
+
+TECHNIQUE_TACTICS_SQL = """
+SELECT l.technique_id, coalesce(t.tactic, 'Unknown') AS tactic
+FROM (SELECT DISTINCT technique_id FROM attack_links) l LEFT JOIN attack_techniques t USING (technique_id)
+"""

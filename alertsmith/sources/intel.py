@@ -27,3 +27,17 @@ def read_intel_feed(feed: DataFrame) -> DataFrame:
     )
     return out.withColumn("vt_detection_ratio", detection_ratio(F.col("vt_malicious"), F.col("vt_total"))) \
               .withColumn("enrichment_source", F.lit("local_cache"))
+
+
+# DuckDB statement of the feed reports over a view ``intel_feed``, for tests.
+FEED_REPORTS_SQL = """
+SELECT ioc_value, coalesce(vt_malicious, 0) AS vt_malicious, coalesce(vt_total, 0) AS vt_total,
+       coalesce(abuse_confidence_score, 0) AS abuse_confidence_score, abuse_country,
+       coalesce(otx_pulse_count, 0) AS otx_pulse_count,
+       coalesce(malware_families, []::VARCHAR[]) AS malware_families,
+       coalesce(is_malicious, false) AS is_malicious,
+       CASE WHEN coalesce(vt_total, 0) = 0 THEN 0.0
+            ELSE coalesce(vt_malicious, 0)::DOUBLE / vt_total END AS vt_detection_ratio,
+       'local_cache' AS enrichment_source
+FROM intel_feed
+"""

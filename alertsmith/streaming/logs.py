@@ -2,9 +2,9 @@
 
 Two chained streaming queries, each restartable from its own checkpoint:
 
-1. the denied SSH rows, with collector copies dropped by a stateful
-   ``dropDuplicates`` on (log_id, event_time) under a four-day watermark, are
-   appended to a Parquet file sink (exactly-once through the sink's log);
+1. the denied SSH rows, with repeated log_ids dropped by a stateful
+   ``dropDuplicatesWithinWatermark`` under a four-day watermark, are appended
+   to a Parquet file sink (exactly-once through the sink's log);
 2. that sink is read as a stream and counted per (src_ip, hour) in update
    mode; each micro-batch's updated counts are published once per batch id.
 
@@ -46,7 +46,7 @@ def streaming_log_detection(spark: SparkSession, tables_dir: str, source: str |
     denied = (bind_logs(logs).filter(brute_force_rows(rules) & F.col("event_time").isNotNull())
               .select("log_id", "src_ip", "event_time")
               .withWatermark("event_time", LATENESS)
-              .dropDuplicates(["log_id", "event_time"]))
+              .dropDuplicatesWithinWatermark(["log_id"]))
     q1 = _checkpointed(denied.writeStream.format("parquet").option("path", denied_path).outputMode("append"),
                        os.path.join(root, "checkpoint-denied"))
     q1.awaitTermination()
