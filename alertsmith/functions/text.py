@@ -49,24 +49,47 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _running_sums(values: Column) -> Column:
+    """Inclusive running sums by one sequential pass (copies the buffer per element)."""
+    init = F.struct(F.lit(0).alias("s"), F.array().cast("array<int>").alias("out"))
+    return F.aggregate(values, init, lambda acc, x: F.struct(
+        (acc["s"] + x).alias("s"), F.array_append(acc["out"], acc["s"] + x).alias("out")),
+        lambda acc: acc["out"])
+
+
+def prefix_sums(values: Column, steps: int = 12) -> Column:
+    """Inclusive running sums of an int array.
+
+    Up to 2^steps elements, by log-step doubling: step k adds the element 2^k
+    places earlier, O(n log n) work without per-element copies, and steps
+    beyond the array's size pass it through. Longer arrays take one sequential
+    pass instead, which is exact at any length.
+    """
+    def step(d: int):
+        return lambda a: F.when(F.size(a) > d, F.transform(
+            a, lambda x, i: x + F.when(i >= d, F.element_at(a, i - d + 1)).otherwise(F.lit(0)))).otherwise(a)
+
+    def doubled(a):
+        acc = a
+        for k in range(steps):
+            acc = let(acc, step(1 << k))
+        return acc
+
+    return let(values, lambda a: F.when(F.size(a) <= 1 << steps, doubled(a)).otherwise(_running_sums(a)))
+
+
 def match_offsets(found: Column, gaps: Column) -> Column:
     """Pair each regex match with its 0-based start in code points.
 
     ``found`` holds the matches in order (``regexp_extract_all``) and ``gaps``
     the text around them (``split`` on the same pattern, limit -1); both come
-    from the same matcher, so gap i precedes match i, and the start of match i
-    is the length of all gaps and matches before it plus gap i. The running
-    sum is one ``aggregate`` pass.
+    from the same matcher, so gap i precedes match i, and match i ends where
+    the running length of gaps and matches up to it ends.
     """
     def body(v, g):
-        steps = F.zip_with(F.slice(g, 1, F.size(v)), v, lambda a, b: F.struct(
-            F.length(a).alias("lg"), F.length(b).alias("lv")))
-        init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<int>").alias("starts"))
-        starts = F.aggregate(steps, init, lambda acc, s: F.struct(
-            (acc["pos"] + s["lg"] + s["lv"]).alias("pos"),
-            F.array_append(acc["starts"], acc["pos"] + s["lg"]).alias("starts")),
-            lambda acc: acc["starts"])
-        return F.zip_with(v, starts, lambda m, st: F.struct(m.alias("value"), st.cast("int").alias("start")))
+        lens = F.zip_with(F.slice(g, 1, F.size(v)), v, lambda a, b: F.length(a) + F.length(b))
+        return let(prefix_sums(lens), lambda ends: F.zip_with(v, ends, lambda m, e: F.struct(
+            m.alias("value"), (e - F.length(m)).cast("int").alias("start"))))
 
     return let(found, lambda v: let(gaps, lambda g: body(v, g)))
 

@@ -123,9 +123,25 @@ def with_context(items: Column, text: Column, window: int = 50) -> Column:
 
 
 def first_per_key(items: Column) -> Column:
-    """Keep the first element per (ioc_type, value), in order (per-alert scope)."""
-    return let(items, lambda arr: F.filter(arr, lambda x, i: ~F.exists(
-        F.slice(arr, 1, i), lambda y: (y["ioc_type"] == x["ioc_type"]) & (y["value"] == x["value"]))))
+    """Keep the first element per (ioc_type, value), in order (per-alert scope).
+
+    ``items`` must be numbered by :func:`with_context` (``ioc_pos`` is the
+    index). Sorting by (type, value, position) puts each key's first sighting
+    first, so the kept positions come from one comparison with the previous
+    element: O(n log n) however many repeats a long text holds.
+    """
+    def kept(arr):
+        keyed = F.array_sort(F.transform(arr, lambda x: F.struct(
+            x["ioc_type"].alias("t"), x["value"].alias("v"), x["ioc_pos"].alias("p"))))
+
+        def firsts(s):
+            return F.array_sort(F.filter(F.transform(s, lambda x, i: F.when(
+                (i == 0) | (F.element_at(s, F.greatest(i, F.lit(1)))["t"] != x["t"])
+                | (F.element_at(s, F.greatest(i, F.lit(1)))["v"] != x["v"]), x["p"])), lambda p: p.isNotNull()))
+
+        return let(let(keyed, firsts), lambda pos: F.transform(pos, lambda p: F.element_at(arr, p + 1)))
+
+    return let(items, kept)
 
 
 def _explode(df: DataFrame, key: str, items: str, extra=()) -> DataFrame:
