@@ -413,6 +413,10 @@ def enrich_from_providers(spark: SparkSession, d: str) -> DataFrame:
 
 
 def refresh_intel(spark: SparkSession, d: str) -> DataFrame:
-    return providers.refresh_intel(_needed_keys(spark, d), load_table(spark, d, "intel_cache"), CFG.run_ts,
-                                   CFG.intel_ttl_seconds, "api")
+    """Fresh-or-lookup decision per needed indicator; new complete results for
+    the indicators without a fresh entry are appended to the intel history."""
+    needed = _needed_keys(spark, d)
+    decision = providers.refresh_intel(needed, load_table(spark, d, "intel_cache"), CFG.run_ts,
+                                       CFG.intel_ttl_seconds, "api")
+    return sinks.append_fresh_intel(spark, d, decision, _responses(spark, d), CFG)
 

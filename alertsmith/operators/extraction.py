@@ -258,9 +258,10 @@ def approx_ioc_summary(iocs: DataFrame, rsd: float = 0.01, exact_below: int = 10
 
     Each task keeps one fixed-size sketch per type, so the values themselves are
     never shuffled. Groups whose estimate is small (under twice ``exact_below``)
-    are recounted exactly; those groups are small by definition, and the
-    recount is gated by a broadcast semi-join on the few small group keys, so a
-    large group costs nothing extra.
+    are recounted exactly; those groups are small by definition. The recount
+    of a type is gated by a broadcast semi-join on the few small type keys and
+    the overall recount by a scalar subquery, so a large group costs nothing
+    extra.
     """
     grouped = iocs.rollup("ioc_type").agg(
         F.count(F.lit(1)).alias("iocs"),
@@ -270,12 +271,14 @@ def approx_ioc_summary(iocs: DataFrame, rsd: float = 0.01, exact_below: int = 10
     small_types = small.filter(F.col("g") == 0).select("ioc_type")
     exact_typed = (iocs.join(F.broadcast(small_types), "ioc_type", "left_semi")
                    .groupBy("ioc_type").agg(F.count_distinct("value").alias("exact_t")))
-    gate = small.filter(F.col("g") == 1).select(F.lit(1).alias("k"))
-    exact_all = (iocs.select("value", F.lit(1).alias("k")).join(F.broadcast(gate), "k", "left_semi")
-                 .agg(F.count_distinct("value").alias("exact_a"), F.count(F.lit(1)).alias("rows_a"))
-                 .filter(F.col("rows_a") > 0).select(F.lit(1).alias("g"), "exact_a"))
-    out = (grouped.join(exact_typed, grouped["ioc_type"].eqNullSafe(exact_typed["ioc_type"])
-                        & (grouped["g"] == 0), "left")
-           .join(exact_all, grouped["g"] == exact_all["g"], "left"))
-    est = F.coalesce(F.col("exact_t"), F.col("exact_a"), F.col("approx"))
+    overall_small = small.filter(F.col("g") == 1).select(F.count(F.lit(1))).scalar()
+    exact_all = (iocs.select("value").filter(overall_small > 0)
+                 .agg(F.count_distinct("value").alias("exact"), F.count(F.lit(1)).alias("rows_a"))
+                 .filter(F.col("rows_a") > 0)
+                 .select(F.lit(None).cast("string").alias("ioc_type"), F.lit(1).alias("g"), "exact"))
+    exact = exact_typed.select("ioc_type", F.lit(0).alias("g"), F.col("exact_t").alias("exact")) \
+        .unionByName(exact_all)
+    out = grouped.join(exact, grouped["ioc_type"].eqNullSafe(exact["ioc_type"]) & (grouped["g"] == exact["g"]),
+                       "left")
+    est = F.coalesce(F.col("exact"), F.col("approx"))
     return out.select(grouped["ioc_type"], "iocs", est.cast("bigint").alias("distinct_values"))

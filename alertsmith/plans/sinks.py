@@ -100,7 +100,7 @@ def write_incidents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """Write each incident document as one JSON record, null fields kept,
     partitioned by ``event_date``; return what was read back."""
     path = publish_once(spark, os.path.join(folder, "incidents"),
-                        lambda p: docs.drop("alert_id").write.options(**INCIDENT_JSON_OPTS)
+                        lambda p: docs.drop("alert_id", "event_time").write.options(**INCIDENT_JSON_OPTS)
                         .partitionBy("event_date").json(p))
     back = spark.read.schema("incident_id string, summary struct<alert_id:string>, event_date date").json(path)
     return back.select("incident_id", F.col("summary.alert_id").alias("alert_id"), "event_date")
@@ -131,10 +131,9 @@ def history_rows(docs: DataFrame) -> DataFrame:
     """Flat history rows of this run's incident documents."""
     return docs.select(
         "incident_id", F.col("summary.name").alias("alert_name"), F.col("summary.severity").alias("severity"),
-        F.col("summary.score").alias("score"),
-        F.try_to_timestamp(F.col("summary.timestamp"), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")).alias("timestamp"),
+        F.col("summary.score").alias("score"), F.col("event_time").alias("timestamp"),
         F.col("summary.mitre_primary_tactic").alias("mitre_tactic"),
-        F.to_json(F.struct(*[c for c in docs.columns if c not in ("event_date", "alert_id")]),
+        F.to_json(F.struct(*[c for c in docs.columns if c not in ("event_date", "alert_id", "event_time")]),
                   {"ignoreNullFields": "false"}).alias("raw_report_json"))
 
 
@@ -277,6 +276,7 @@ def run_provider_enrichment(spark: SparkSession, d: str, needed: DataFrame, resp
     from alertsmith.operators import providers
 
     folder = run_folder(spark, d, "intel", cfg)
+    needed = spark.read.parquet(publish_once(spark, os.path.join(folder, "needed"), _parquet(needed)))
     publish_once(spark, os.path.join(folder, "lookup_plan"), _parquet(providers.plan_lookups(needed)))
     result = providers.enrich_from_providers(needed, responses, cfg.run_ts)
     res_path = publish_once(spark, os.path.join(folder, "results"), _parquet(result))
@@ -286,3 +286,22 @@ def run_provider_enrichment(spark: SparkSession, d: str, needed: DataFrame, resp
         result.filter("complete").withColumn("enrichment_source", F.lit("api"))
         .withColumn("fetched_at", F.lit(cfg.run_ts).cast("timestamp"))))
     return result
+
+
+def append_fresh_intel(spark: SparkSession, d: str, decision: DataFrame, responses: DataFrame,
+                       cfg: config.TriageConfig = config.DEFAULT) -> DataFrame:
+    """Append complete provider results for the indicators without a fresh
+    stored entry to the intel history, once per run; stored entries are never
+    rewritten. Returns the decision table as read back from the run's folder."""
+    from alertsmith.operators import providers
+
+    folder = run_folder(spark, d, "refresh", cfg)
+    path = publish_once(spark, os.path.join(folder, "decision"), _parquet(decision))
+    decision = spark.read.parquet(path)
+    misses = decision.filter(~F.col("cached")).select("ioc_type", "ioc_value")
+    fresh = (providers.enrich_from_providers(misses, responses, cfg.run_ts).filter("complete")
+             .withColumn("enrichment_source", F.lit("api"))
+             .withColumn("fetched_at", F.lit(cfg.run_ts).cast("timestamp")))
+    publish_once(spark, os.path.join(dataset_folder(spark, d), "intel_history", f"run={run_id(d, 'refresh', cfg)}"),
+                 _parquet(fresh))
+    return decision

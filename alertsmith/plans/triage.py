@@ -174,7 +174,7 @@ def incident_documents(rows: DataFrame, cfg: config.TriageConfig = config.DEFAUL
         F.col("techniques").alias("mitre_attack_mapping"),
         F.col("actions").alias("automated_responses"),
         F.to_date(F.col("event_time")).alias("event_date"),
-        "alert_id",
+        "alert_id", "event_time",
     )
 
 

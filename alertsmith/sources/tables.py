@@ -100,8 +100,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def use_utc(spark: SparkSession) -> None:
+    """The jobs format dates and hours in UTC; make the session's zone UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed Parquet table with its explicit schema."""
+    """Read one landed Parquet table with its explicit schema (in a UTC session)."""
+    use_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
@@ -112,6 +119,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, source: str |
     ``source`` is a landing folder of Parquet files; by default the table's
     own file in ``tables_dir`` is the whole stream.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     if source is None:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
