@@ -49,33 +49,28 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _running_sums(values: Column) -> Column:
-    """Inclusive running sums by one sequential pass (copies the buffer per element)."""
-    init = F.struct(F.lit(0).alias("s"), F.array().cast("array<int>").alias("out"))
-    return F.aggregate(values, init, lambda acc, x: F.struct(
-        (acc["s"] + x).alias("s"), F.array_append(acc["out"], acc["s"] + x).alias("out")),
-        lambda acc: acc["out"])
+def prefix_sums(values: Column, block: int = 64) -> Column:
+    """Inclusive running sums of an int array in near-linear work.
 
-
-def prefix_sums(values: Column, steps: int = 12) -> Column:
-    """Inclusive running sums of an int array.
-
-    Up to 2^steps elements, by log-step doubling: step k adds the element 2^k
-    places earlier, O(n log n) work without per-element copies, and steps
-    beyond the array's size pass it through. Longer arrays take one sequential
-    pass instead, which is exact at any length.
+    The array is cut into blocks of ``block`` elements: each block is summed,
+    one pass over the block sums gives each block's offset, and each element
+    adds the sum of its block up to itself. That is O(n * block + (n / block)^2)
+    with no per-element array copies, exact at any length.
     """
-    def step(d: int):
-        return lambda a: F.when(F.size(a) > d, F.transform(
-            a, lambda x, i: x + F.when(i >= d, F.element_at(a, i - d + 1)).otherwise(F.lit(0)))).otherwise(a)
-
-    def doubled(a):
-        acc = a
-        for k in range(steps):
-            acc = let(acc, step(1 << k))
-        return acc
-
-    return let(values, lambda a: F.when(F.size(a) <= 1 << steps, doubled(a)).otherwise(_running_sums(a)))
+    def with_offsets(a, offsets):
+        return F.transform(a, lambda x, i: F.element_at(offsets, F.floor(i / block).cast("int") + 1) + F.aggregate(
+            F.slice(a, F.floor(i / block).cast("int") * block + 1, i % block + 1), F.lit(0), lambda s, y: s + y))
+
+    def body(a):
+        blocks = F.floor((F.size(a) + block - 1) / block).cast("int")
+        sums = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.aggregate(
+            F.slice(a, b * block + 1, block), F.lit(0), lambda s, y: s + y))
+        init = F.struct(F.lit(0).alias("s"), F.array().cast("array<int>").alias("out"))
+        offsets = F.aggregate(sums, init, lambda acc, x: F.struct(
+            (acc["s"] + x).alias("s"), F.array_append(acc["out"], acc["s"]).alias("out")), lambda acc: acc["out"])
+        return F.when(F.size(a) == 0, a).otherwise(let(offsets, lambda o: with_offsets(a, o)))
+
+    return let(values, body)
 
 
 def match_offsets(found: Column, gaps: Column) -> Column:

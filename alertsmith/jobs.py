@@ -253,6 +253,12 @@ def recommend_actions(spark: SparkSession, d: str) -> DataFrame:
     return alert_triage(spark, d).scores.select("alert_id", "severity", "recommended_action")
 
 
+def alert_intel_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Feed coverage per alert source and type over the clean alerts."""
+    t = alert_triage(spark, d)
+    return enrichment.intel_coverage(t.alerts, t.reports)
+
+
 def map_techniques(spark: SparkSession, d: str) -> DataFrame:
     return alert_triage(spark, d).techniques.select("alert_id", "rank", "technique_id", "tactic", "severity")
 

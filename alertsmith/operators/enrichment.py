@@ -95,5 +95,19 @@ def alert_evidence(alerts: DataFrame, reports: DataFrame,
     )
 
 
-__all__ = ["enrich_from_feed", "enrich_iocs", "alert_evidence", "distinct_values", "type_risk",
-           "detection_ratio", "literal_map"]
+def intel_coverage(alerts: DataFrame, reports: DataFrame) -> DataFrame:
+    """How well the feed covers each alert source and type: alerts, alerts
+    with at least one feed hit, alerts with a malicious report, and the hit share.
+
+    Reports are folded to one row per alert before the join, and the final
+    grouping on (source, alert_type) aggregates partially, so a dominant
+    source is combined on each task before its single shuffle.
+    """
+    per_alert = reports.groupBy("alert_id").agg(
+        F.max(F.col("intel_hit").cast("int")).alias("hit"), F.max(F.col("is_malicious").cast("int")).alias("bad"))
+    out = (alerts.select("alert_id", "source", "alert_type").join(per_alert, "alert_id", "left")
+           .groupBy("source", "alert_type")
+           .agg(F.count(F.lit(1)).alias("alerts"),
+                F.sum(F.coalesce("hit", F.lit(0))).cast("bigint").alias("alerts_with_hit"),
+                F.sum(F.coalesce("bad", F.lit(0))).cast("bigint").alias("alerts_with_malicious")))
+    return out.withColumn("hit_share", F.round(F.col("alerts_with_hit") / F.col("alerts"), 4))

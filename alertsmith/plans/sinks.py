@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 from collections.abc import Callable
 
@@ -53,38 +54,62 @@ def run_folder(spark: SparkSession, tables_dir: str, kind: str, cfg: config.Tria
     return os.path.join(dataset_folder(spark, tables_dir), "runs", run_id(tables_dir, kind, cfg))
 
 
-def committed_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The attempt folder a published output's marker names, or None."""
+_ATTEMPT = re.compile(r"^(.*)/committed/attempt=(attempt-[0-9a-f]+)/")
+
+_MARKER_SCHEMA = "n int, attempt string"
+
+
+def _markers(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Committed attempt per output folder for the marker folders matching
+    ``pattern``, found by listing files; no Spark job runs."""
     try:
-        rows = spark.read.schema("attempt string").parquet(os.path.join(folder, "committed")) \
-            .orderBy("attempt").limit(1).collect()
+        files = (spark.read.schema(_MARKER_SCHEMA).option("recursiveFileLookup", "true")
+                 .parquet(pattern).inputFiles())
     except AnalysisException:
+        return {}
+    found: dict[str, str] = {}
+    for f in files:
+        m = _ATTEMPT.match(f)
+        if m:
+            folder, attempt = m.group(1), m.group(2)
+            found[folder] = min(found.get(folder, attempt), attempt)
+    return found
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The attempt folder a published output's marker names, or None."""
+    found = _markers(spark, os.path.join(folder, "committed"))
+    if not found:
         return None
-    return os.path.join(folder, rows[0]["attempt"]) if rows else None
+    return os.path.join(folder, min(found.values()))
 
 
 def publish_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """Run ``write(path)`` into a new attempt folder unless ``folder`` already
-    holds a committed attempt; return the committed attempt's path."""
+    holds a committed attempt; return the committed attempt's path.
+
+    The marker is a one-row table partitioned by the attempt's name, so a
+    listing of the marker folder tells which attempt is committed.
+    """
     done = committed_attempt(spark, folder)
     if done:
         return done
     attempt = f"attempt-{uuid.uuid4().hex}"
     write(os.path.join(folder, attempt))
-    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("append") \
-        .parquet(os.path.join(folder, "committed"))
+    spark.createDataFrame([(1, attempt)], _MARKER_SCHEMA).coalesce(1).write.mode("append") \
+        .partitionBy("attempt").parquet(os.path.join(folder, "committed"))
     return committed_attempt(spark, folder)
 
 
 def published(spark: SparkSession, root: str) -> list[str]:
     """Committed attempt folders of every output published directly under ``root``."""
-    try:
-        markers = spark.read.schema("attempt string").parquet(os.path.join(root, "*", "committed")) \
-            .select("attempt", F.regexp_extract(F.input_file_name(), r"^(.*)/committed/[^/]*$", 1).alias("dir"))
-        rows = markers.groupBy("dir").agg(F.min("attempt").alias("attempt")).collect()
-    except AnalysisException:
-        return []
-    return sorted(os.path.join(r["dir"], r["attempt"]) for r in rows)
+    found = _markers(spark, os.path.join(root, "*", "committed"))
+    return sorted(os.path.join(_local(folder), attempt) for folder, attempt in found.items())
+
+
+def _local(uri: str) -> str:
+    """A listed ``file:`` URI as a plain path; other schemes stay URIs."""
+    return re.sub(r"^file:/+", "/", uri)
 
 
 def _parquet(df: DataFrame) -> Callable[[str], None]:

@@ -98,3 +98,17 @@ def test_summary_counts_rows_and_distinct_values(spark):
     assert got == {"ip": (2, 1), "domain": (1, 1), "url": (1, 1), None: (4, 2)}
     approx = {r["ioc_type"]: (r["iocs"], r["distinct_values"]) for r in X.approx_ioc_summary(df).collect()}
     assert approx == got
+
+
+def test_prefix_sums_at_block_edges(spark):
+    from itertools import accumulate
+
+    from pyspark.sql import functions as F
+
+    from alertsmith.functions.text import prefix_sums
+
+    sizes = [0, 1, 2, 63, 64, 65, 128, 129, 5000]
+    arrays = [[(i * 7 + n) % 13 for i in range(n)] for n in sizes]
+    df = spark.createDataFrame([(a,) for a in arrays], "a array<int>")
+    got = [r[0] for r in df.select(prefix_sums(F.col("a"))).collect()]
+    assert got == [list(accumulate(a)) for a in arrays]

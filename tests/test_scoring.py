@@ -83,3 +83,21 @@ def test_private_and_internal_addresses(spark):
     df = spark.createDataFrame([(a,) for a, _, _ in CASES], "a string")
     got = [(r[0], r[1], r[2]) for r in df.select("a", is_private(F.col("a")), is_internal(F.col("a"))).collect()]
     assert got == CASES
+
+
+def test_intel_coverage_against_a_plain_count(spark):
+    from alertsmith.operators.enrichment import intel_coverage
+
+    alerts = spark.createDataFrame([("a", "edr", "ransomware"), ("b", "edr", "ransomware"), ("c", "dns", "unknown"),
+                                    ("d", "edr", "ransomware")], "alert_id string, source string, alert_type string")
+    reports = spark.createDataFrame([("a", True, False), ("a", False, False), ("b", True, True), ("c", False, False)],
+                                    "alert_id string, intel_hit boolean, is_malicious boolean")
+    got = {(r["source"], r["alert_type"]): (r["alerts"], r["alerts_with_hit"], r["alerts_with_malicious"],
+                                            r["hit_share"]) for r in intel_coverage(alerts, reports).collect()}
+    rows = {"a": [(True, False), (False, False)], "b": [(True, True)], "c": [(False, False)], "d": []}
+    want = {}
+    for aid, src, typ in [("a", "edr", "ransomware"), ("b", "edr", "ransomware"), ("c", "dns", "unknown"),
+                          ("d", "edr", "ransomware")]:
+        n, h, m = want.get((src, typ), (0, 0, 0))
+        want[(src, typ)] = (n + 1, h + any(x for x, _ in rows[aid]), m + any(y for _, y in rows[aid]))
+    assert got == {k: (n, h, m, round(h / n, 4)) for k, (n, h, m) in want.items()}
