@@ -176,7 +176,7 @@ class DetectionRules:
 
 @dataclass(frozen=True)
 class TriageConfig:
-    """Every tunable of the triage jobs, with the reference defaults."""
+    """Every tunable of the triage jobs, with their default values."""
 
     run_ts: _dt.datetime = DEFAULT_RUN_TS
     rules: DetectionRules = field(default_factory=DetectionRules)

@@ -42,6 +42,7 @@ def test_normalisation_rules(spark):
 
 
 def test_first_record_claims_the_id_even_with_a_bad_time(spark):
+    # made-up records, some deliberately broken: not JSON, not an object, missing or null keys
     bodies = [_rec("X", ts="junk"), _rec(" X ", ts="2026-03-01T00:00:00Z"), _rec("Y"), _rec("Y"),
               json.dumps({"alert_id": "Z", "timestamp": "2026-03-01T00:00:00Z", "alert_name": "n"}),
               _rec("Z"), "not json", "[1, 2]", json.dumps({"alert_id": None, "timestamp": "t", "alert_name": "n",

@@ -32,6 +32,7 @@ def _body(alert_id, ts="2026-03-01 00:00:00"):
 
 def test_alert_dedup_remembers_ids_across_batches_and_restarts(spark, scratch):
     landing = os.path.join(scratch, "landing")
+    # made-up records; "not json" is deliberately broken
     first = [_body("A"), _body(" B "), "not json", _body("A")]
     second = [_body("B"), _body("C"), _body("A ", ts="junk")]
     third = [_body("C"), _body("D")]

@@ -1,4 +1,8 @@
-"""Helpers to build small typed tables for tests."""
+"""Helpers to build small typed tables for tests.
+
+All rows built here are made up for the tests: addresses, alert bodies and
+log cells, including the deliberately broken ones.
+"""
 
 from __future__ import annotations
 
