@@ -57,14 +57,16 @@ def triage(alerts: DataFrame, feed_reports: DataFrame, techniques: DataFrame, li
            iocs: DataFrame | None = None, reuse: bool = True) -> Triage:
     """Lazily wire the whole tail; nothing runs until an output is used.
 
-    Indicators, reports and scores feed several outputs each. With ``reuse``
-    they are persisted (memory, spilling to disk) on first use, so regex
-    extraction and the feed join run once; a lost block is recomputed from
-    lineage. Jobs that write outputs pass ``iocs`` read back from a written
+    Alerts, indicators, reports and scores feed several outputs each. With
+    ``reuse`` they are persisted (memory, spilling to disk) on first use, so
+    record parsing, regex extraction and the feed join run once; a lost block
+    is recomputed from lineage. Jobs that write outputs pass ``iocs`` read back from a written
     table instead, which also cuts the lineage.
     """
     alerts = alerts.select(*ALERT_COLUMNS)
     if iocs is None:
+        if reuse:
+            alerts = alerts.persist(StorageLevel.MEMORY_AND_DISK)
         iocs = scoped_iocs(alerts, scope, cfg.context_window)
         if reuse:
             iocs = iocs.persist(StorageLevel.MEMORY_AND_DISK)
