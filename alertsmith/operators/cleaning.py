@@ -131,7 +131,8 @@ _TRIM_TS = f"regexp_replace(ts, '^{_WS}+|{_WS}+$', '', 'g')"
 
 _RECORDS = f"""
 WITH r0 AS (
-  SELECT record_id, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS obj
+  SELECT record_id,
+         CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS obj
   FROM raw_alerts),
 r AS (
   SELECT record_id, obj IS NOT NULL AS is_object, obj->>'$.alert_id' AS alert_id, obj->>'$.timestamp' AS ts,

@@ -152,3 +152,13 @@ TACTIC_DISTRIBUTION_SQL = _DOCS + """
 SELECT content->>'$.summary.mitre_primary_tactic' AS mitre_tactic, count(*) AS incidents
 FROM docs WHERE content->>'$.summary.mitre_primary_tactic' IS NOT NULL GROUP BY 1
 """
+
+TRIAGE_QUEUE_SQL = f"""
+SELECT * FROM ({INCIDENT_ALERTS_SQL}) WHERE severity IN ('CRITICAL', 'HIGH', 'MEDIUM')
+ORDER BY score DESC NULLS LAST, incident_id, file_path
+"""
+
+MALICIOUS_IOCS_SQL = f"""
+SELECT file_path, pos, incident_id, value, type, vt_score, abuse_confidence, otx_pulses, malware_families
+FROM ({INCIDENT_IOCS_SQL}) WHERE malicious ORDER BY abuse_confidence DESC, incident_id, pos
+"""

@@ -104,3 +104,26 @@ def read_incidents(files: DataFrame) -> DataFrame:
 def valid_incidents(files: DataFrame) -> DataFrame:
     """Parsed documents of the files that are not corrupt (corrupt ones are skipped)."""
     return parse_incidents(files).filter(~F.col("corrupt")).select("file_path", "content", "doc")
+
+
+# DuckDB statement of the corrupt flag and headline fields over a view
+# ``incident_files``, for tests.
+READ_INCIDENTS_SQL = """
+WITH f AS (
+  SELECT file_path, content,
+         CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' ELSE false END AS obj
+  FROM incident_files),
+g AS (
+  SELECT file_path, CASE WHEN obj THEN content END AS doc FROM f),
+h AS (
+  SELECT file_path, doc, NOT coalesce(json_type(doc, '$.incident_id') = 'VARCHAR', false) AS corrupt FROM g)
+SELECT file_path, corrupt,
+       CASE WHEN NOT corrupt THEN doc->>'$.incident_id' END AS incident_id,
+       CASE WHEN NOT corrupt THEN doc->>'$.summary.alert_id' END AS alert_id,
+       CASE WHEN NOT corrupt THEN doc->>'$.summary.severity' END AS severity,
+       CASE WHEN NOT corrupt THEN (doc->>'$.summary.score')::DOUBLE END AS score,
+       CASE WHEN NOT corrupt THEN doc->>'$.summary.mitre_primary_tactic' END AS mitre_primary_tactic,
+       CASE WHEN NOT corrupt THEN coalesce(json_array_length(doc->'$.threat_intelligence'), 0)::INTEGER END AS n_intel,
+       CASE WHEN NOT corrupt THEN coalesce(json_array_length(doc->'$.automated_responses'), 0)::INTEGER END AS n_actions
+FROM h
+"""
