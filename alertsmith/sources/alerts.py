@@ -27,3 +27,18 @@ def read_alerts(raw_alerts: DataFrame) -> DataFrame:
         *[F.when(F.col("is_object"), F.col(f"j.{f}")).alias(f) for f in ALERT_FIELDS],
         "body",
     )
+
+
+# DuckDB statement of the parsed records over a view ``raw_alerts``, for tests.
+READ_ALERTS_SQL = """
+WITH r AS (
+  SELECT record_id, file_name,
+         CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS obj
+  FROM raw_alerts)
+SELECT record_id, file_name, obj IS NOT NULL AS is_object,
+       obj->>'$.alert_id' AS alert_id, obj->>'$.timestamp' AS timestamp, obj->>'$.alert_name' AS alert_name,
+       obj->>'$.alert_type' AS alert_type, obj->>'$.source' AS source, obj->>'$.severity_hint' AS severity_hint,
+       obj->>'$.raw_log' AS raw_log, obj->>'$.src_ip' AS src_ip, obj->>'$.dst_ip' AS dst_ip,
+       obj->>'$.user' AS user, obj->>'$.mitre_tactic' AS mitre_tactic
+FROM r
+"""
