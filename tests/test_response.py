@@ -40,3 +40,25 @@ def test_playbook_order_and_target_rules(spark):
     assert again == {(r["alert_id"], r["action_pos"]): r["action_id"] for r in plan}
     quarantine = {r["alert_id"]: r["target_is_internal"] for r in response.plan_quarantines(scored).collect()}
     assert quarantine == {"a": True, "b": False}
+
+
+def test_technique_ranking_and_tactic_backfill(spark):
+    from alertsmith.operators import attack
+
+    techniques = spark.createDataFrame([
+        ("T1", "One", "Impact", "d", None, [], 90), ("T2", "Two", "Execution", "d", None, [], 90),
+        ("T3", "Three", "Discovery", "d", None, [], 40)],
+        "technique_id string, name string, tactic string, description string, sub_techniques array<string>, "
+        "indicators array<string>, severity int")
+    links = spark.createDataFrame([
+        ("alert_type", "ransomware", "T2", 0), ("alert_type", "ransomware", "T2", 1),
+        ("alert_type", "ransomware", "T9", 2), ("ioc_type", "ip", "T1", 0), ("ioc_type", "ip", "T3", 1),
+        ("ioc_type", "IP", "T3", 0)], "link_kind string, link_key string, technique_id string, position int")
+    alerts = spark.createDataFrame([("a", "ransomware", ""), ("b", "unknown", None), ("c", "ransomware", "Own")],
+                                   "alert_id string, alert_type string, mitre_tactic string")
+    iocs = spark.createDataFrame([("a", "ip"), ("a", "ip"), ("b", "email")], "alert_id string, ioc_type string")
+    ranked = attack.map_techniques(alerts, iocs, techniques, links)
+    got = sorted((r["alert_id"], r["rank"], r["technique_id"]) for r in ranked.collect())
+    assert got == [("a", 1, "T1"), ("a", 2, "T2"), ("a", 3, "T3"), ("c", 1, "T2")]
+    filled = {r["alert_id"]: r["mitre_tactic"] for r in attack.backfill_tactic(alerts, ranked).collect()}
+    assert filled == {"a": "Impact", "b": None, "c": "Own"}
