@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -41,7 +42,7 @@ class BytePairs:
                                         special_tokens={})._encode_single_piece
         self._leaf_bytes = leaf_bytes
         self._pattern = regex.compile(SPLIT_PATTERN)
-        self._words = WordCache(lambda words: map(self._packed, words))
+        self._words = WordCache(self._packed)
 
     def _fit(self, a: int, b: int) -> bool:
         return self._short(self.tokens[a] + self.tokens[b]) == [a, b]
@@ -63,8 +64,8 @@ class BytePairs:
         return self._join(self.encode_piece(piece[:half]), self.encode_piece(piece[half:]))
 
     def _packed(self, word: str) -> bytes:
-        pieces = self._pattern.findall(word)
-        return np.array([t for p in pieces for t in self.encode_piece(p.encode("utf-8", "replace"))], "<u4").tobytes()
+        ids = [t for p in self._pattern.findall(word) for t in self.encode_piece(p.encode("utf-8", "replace"))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts) -> Iterator[np.ndarray]:
         """The ids of each text."""

@@ -12,15 +12,19 @@ window's edge, so that only the last sequence is padded.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from alertsmith.llm.byte_pairs import SPLIT_PATTERN
 from alertsmith.llm.word_cache import WordCache
 from alertsmith.plans.staging import stored
 
@@ -80,15 +84,30 @@ def packing_plan(counts: dict[int, int], capacity: int) -> tuple[pd.DataFrame, i
     return plan, sequence + -(-at // capacity)
 
 
+def _byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary of a byte-level tokenizer file with its tokens as bytes.
+
+    Such files write printable bytes as themselves and number the others from 256 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(of[c] for c in token): rank for token, rank in vocabulary.items() if all(c in of for c in token)}
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> WordCache:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    """The encoder of a byte-level tokenizer file whose ids follow the order of its merges."""
+    vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
+    special = {t.content for t in Tokenizer.from_file(path).get_added_tokens_decoder().values()}
+    ranks = _byte_ranks({t: i for t, i in vocabulary.items() if t not in special})
+    encode = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def packed(word: str) -> bytes:
+        ids = encode(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return WordCache(lambda words: (np.array(e.ids, "<u4").tobytes()
-                                    for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+    return WordCache(packed)
 
 
 def _pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:

@@ -8,44 +8,36 @@ later word with the space before it. Words repeat, so most are found in a cache.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 _SPACES = re.compile(r"\s\s")
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-_BATCH_CHARS = 1 << 20
+
+
+class _Known(dict):
+    """Encodings of words, each worked out when it is first asked for; emptied when it is full."""
+
+    def __init__(self, encode: Callable[[str], bytes], before: str, limit: int):
+        super().__init__()
+        self._encode, self._before, self._limit = encode, before, limit
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self._limit:
+            self.clear()
+        out = self[word] = self._encode(self._before + word)
+        return out
 
 
 class WordCache:
-    """Encodes texts to packed 32-bit ids. ``encode`` does so for a list of strings, each by itself."""
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 400_000):
-        self._encode, self._limit = encode, limit
-        self._first: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = {}
-
-    def _learn(self, cache: dict[str, bytes], words: set[str], before: str) -> None:
-        new = list(words.difference(cache))
-        if len(cache) + len(new) > self._limit:
-            cache.clear()
-            new = list(words)
-        cache.update(zip(new, self._encode([before + w for w in new])))
-
-    def _several(self, texts: list[str]) -> Iterator[bytes]:
-        words = [_BETWEEN.split(t) if _SPACES.search(t) else t.split(" ") for t in texts]
-        self._learn(self._first, {w[0] for w in words}, "")
-        self._learn(self._later, {x for w in words for x in w[1:]}, " ")
-        find = self._later.__getitem__
-        for first, *later in words:
-            yield self._first[first] + b"".join(map(find, later))
+    """Encodes texts to packed 32-bit ids, given a function that does so for a short text."""
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 600_000):
+        self._first, self._later = _Known(encode, "", limit), _Known(encode, " ", limit)
 
-    def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def ids(self, texts) -> Iterator[bytes]:
         """The little-endian ids of each text; none for a null or empty text."""
-        held, size = [], 0
+        find = self._later.__getitem__
         for text in texts:
-            held.append(text or "")
-            size += len(held[-1])
-            if size >= _BATCH_CHARS:
-                yield from self._several(held)
-                held, size = [], 0
-        if held:
-            yield from self._several(held)
+            text = text or ""
+            first, *later = _BETWEEN.split(text) if _SPACES.search(text) else text.split(" ")
+            yield self._first[first] + b"".join(map(find, later))
