@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 DIMENSIONS = 1024
-_BLOCK_LETTERS = 1 << 19
+_BLOCK_LETTERS = 1 << 18
+_BLOCK_TEXTS = 512
 _SEED = 20240229
 
 
@@ -93,7 +94,7 @@ def profiles(texts) -> np.ndarray:
             owners.append(i)
             parts.append(letters[at:at + _BLOCK_LETTERS + 2])
             held += len(parts[-1])
-            if held >= _BLOCK_LETTERS or len(parts) >= 256:
+            if held >= _BLOCK_LETTERS or len(parts) >= 128:
                 _add_profiles(out, owners, parts)
                 owners, parts, held = [], [], 0
     if parts:
@@ -101,6 +102,12 @@ def profiles(texts) -> np.ndarray:
     return out
 
 
+def _blocks(texts: list) -> Iterator[np.ndarray]:
+    """Profiles of a few hundred texts at a time."""
+    for at in range(0, len(texts), _BLOCK_TEXTS):
+        yield profiles(texts[at:at + _BLOCK_TEXTS])
+
+
 def learn_prototypes(labelled: DataFrame, per_language: int = 2000, id_col: str = "doc_id",
                      text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """The prototype of each language named in ``labelled``, as a vector of length 1.
@@ -120,7 +127,8 @@ def learn_prototypes(labelled: DataFrame, per_language: int = 2000, id_col: str
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, group in batch.groupby("lang"):
-                sums[lang] = sums.get(lang, 0) + profiles(group["text"].tolist()).sum(axis=0)
+                for rows in _blocks(group["text"].tolist()):
+                    sums[lang] = sums.get(lang, 0) + rows.sum(axis=0)
         if sums:
             yield pd.DataFrame({"lang": list(sums), "profile": [v.astype(np.int64) for v in sums.values()]})
 
@@ -144,11 +152,11 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str =
 
     @F.pandas_udf("lang string, score double")
     def nearest(texts: pd.Series) -> pd.DataFrame:
-        rows = profiles(texts.tolist())
-        lengths = np.linalg.norm(rows, axis=1)
-        if not names:
+        if not names or texts.empty:
             return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
-        cosines = rows @ matrix.T / np.maximum(lengths, 1e-12)[:, None]
+        found = [(rows @ matrix.T, np.linalg.norm(rows, axis=1)) for rows in _blocks(texts.tolist())]
+        products, lengths = map(np.concatenate, zip(*found))
+        cosines = products / np.maximum(lengths, 1e-12)[:, None]
         best = cosines.argmax(axis=1)
         score = np.clip(cosines[np.arange(len(best)), best], 0, 1)
         return pd.DataFrame({"lang": [names[b] if n else UNKNOWN for b, n in zip(best, lengths)],

@@ -31,6 +31,7 @@ from alertsmith.plans.staging import stored
 
 ANCHOR_WORDS = 6
 _POSITIONS = 1 << 32
+_BATCH_ROWS = 50_000
 
 
 def _anchors(words: np.ndarray, window: int) -> np.ndarray:
@@ -55,19 +56,26 @@ def _repeated_anchors(rows: DataFrame, window: int) -> DataFrame:
 def _edges(rows: DataFrame, window: int) -> DataFrame:
     """The runs of words that may repeat: their 128-bit key, their place, and the words before and after."""
 
+    names = ("doc_id", "copy_key", "at", "key_a", "key_b", "before", "after")
+
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
         for batch in batches:
             for row in batch.itertuples(index=False):
                 words = word_hashes(row.text)
-                at = np.flatnonzero(np.isin(_anchors(words, window), np.asarray(row.anchors, np.int64)))
+                at = np.flatnonzero(np.isin(_anchors(words, window), row.anchors))
                 around = np.zeros(len(words) + 2, np.int32)
                 around[1:-1] = (words >> np.uint64(32)).astype(np.uint32).view(np.int32) | 1
-                yield pd.DataFrame({
-                    "doc_id": np.full(len(at), row.doc_id, np.int64), "copy_key": np.full(len(at), row.copy_key, np.int64),
-                    "at": at.astype(np.int64),
-                    "key_a": run_hashes(words, window, FIRST_FACTOR).view(np.int64)[at],
-                    "key_b": run_hashes(words, window, SECOND_FACTOR).view(np.int64)[at],
-                    "before": around[at], "after": around[at + window + 1]})
+                held.append((np.full(len(at), row.doc_id), np.full(len(at), row.copy_key), at,
+                             run_hashes(words, window, FIRST_FACTOR).view(np.int64)[at],
+                             run_hashes(words, window, SECOND_FACTOR).view(np.int64)[at],
+                             around[at], around[at + window + 1]))
+                size += len(at)
+                if size >= _BATCH_ROWS:
+                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))))
+                    held, size = [], 0
+        if held:
+            yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))))
 
     return rows.mapInPandas(
         runs, "doc_id long, copy_key long, at long, key_a long, key_b long, before int, after int")

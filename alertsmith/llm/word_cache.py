@@ -31,7 +31,7 @@ class _Known(dict):
 class WordCache:
     """Encodes texts to packed 32-bit ids, given a function that does so for a short text."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 600_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 250_000):
         self._first, self._later = _Known(encode, "", limit), _Known(encode, " ", limit)
 
     def ids(self, texts) -> Iterator[bytes]:

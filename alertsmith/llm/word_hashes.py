@@ -26,9 +26,14 @@ def _powers(factor: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+@lru_cache(maxsize=16)
+def _inverse(factor: int) -> int:
+    return pow(factor, -1, 1 << 64)
+
+
 def _both_powers(factor: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     size = 1 << max(16, int(n).bit_length())
-    return _powers(factor, size)[:n], _powers(pow(factor, -1, 1 << 64), size)[:n]
+    return _powers(factor, size)[:n], _powers(_inverse(factor), size)[:n]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
