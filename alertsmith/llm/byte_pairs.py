@@ -32,14 +32,12 @@ LEAF_BYTES = 64
 
 
 class BytePairs:
-    """The encoder and decoder of one file of ranks, with a base64 token and its rank on each line."""
-
-    def __init__(self, path: str, leaf_bytes: int = LEAF_BYTES):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self._short = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks,
-                                        special_tokens={})._encode_single_piece
+    """The encoder and decoder of one vocabulary, given as the rank of each token's bytes."""
+
+    def __init__(self, ranks: dict[bytes, int], leaf_bytes: int = LEAF_BYTES):
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self._library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._short = self._library._encode_single_piece
         self._leaf_bytes = leaf_bytes
         self._pattern = regex.compile(SPLIT_PATTERN)
         self._words = WordCache(self._packed)
@@ -63,10 +61,21 @@ class BytePairs:
         half = len(piece) // 2
         return self._join(self.encode_piece(piece[:half]), self.encode_piece(piece[half:]))
 
+    def _pieces(self, text: str) -> list[int]:
+        return [t for p in self._pattern.findall(text) for t in self.encode_piece(p.encode("utf-8", "replace"))]
+
     def _packed(self, word: str) -> bytes:
-        ids = [t for p in self._pattern.findall(word) for t in self.encode_piece(p.encode("utf-8", "replace"))]
+        ids = self._pieces(word)
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def encode_at_once(self, text: str | None) -> np.ndarray:
+        """The ids of a text by the library alone, or piece by piece where it gives up on a very long run of spaces."""
+        try:
+            ids = self._library.encode_ordinary(text or "")
+        except ValueError:
+            ids = self._pieces(text)
+        return np.array(ids, "<u4")
+
     def encode(self, texts) -> Iterator[np.ndarray]:
         """The ids of each text."""
         for packed in self._words.ids(texts):
@@ -78,7 +87,9 @@ class BytePairs:
 
 @lru_cache(maxsize=2)
 def byte_pairs(path: str) -> BytePairs:
-    return BytePairs(path)
+    """The vocabulary of a file with a base64 token and its rank on each line."""
+    with open(path, "rb") as lines:
+        return BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

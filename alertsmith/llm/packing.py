@@ -12,20 +12,17 @@ window's edge, so that only the last sequence is padded.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from alertsmith.llm.byte_pairs import SPLIT_PATTERN
-from alertsmith.llm.word_cache import WordCache
+from alertsmith.llm.byte_pairs import BytePairs
 from alertsmith.plans.staging import stored
 
 _RANKED_ROWS = 20_000
@@ -96,18 +93,12 @@ def _byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordCache:
+def _tokenizer(path: str) -> BytePairs:
     """The encoder of a byte-level tokenizer file whose ids follow the order of its merges."""
-    vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
-    special = {t.content for t in Tokenizer.from_file(path).get_added_tokens_decoder().values()}
-    ranks = _byte_ranks({t: i for t, i in vocabulary.items() if t not in special})
-    encode = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def packed(word: str) -> bytes:
-        ids = encode(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    return WordCache(packed)
+    tokenizer = Tokenizer.from_file(path)
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    return BytePairs(_byte_ranks({t: i for t, i in vocabulary.items() if t not in special}))
 
 
 def _pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -118,8 +109,8 @@ def _pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) ->
         encoder = _tokenizer(tokenizer_path)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder.ids(batch["text"])):
-                ids += end
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = encoder.encode_at_once(text).tobytes() + end
                 for at in range(0, len(ids), 4 * capacity):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4,
