@@ -10,21 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertsmith.session import shared_dir
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written: shuffle files go as soon as the query has ended, and
+# Python workers get long texts in batches that fit their memory.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 @contextlib.contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop the shuffle files of each query as soon as it has ended."""
-    before = spark.conf.get(_CLEANUP, None)
-    spark.conf.set(_CLEANUP, "true")
+def modest_writes(spark: SparkSession) -> Iterator[None]:
+    """Keep the disk and memory that a write takes small; the session's own settings return afterwards."""
+    before = {key: spark.conf.get(key, None) for key in _WHILE_WRITING}
+    for key, value in _WHILE_WRITING.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_CLEANUP)
-        else:
-            spark.conf.set(_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -35,6 +39,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/stages/{label}-{uuid.uuid4().hex}"
-    with short_lived_shuffles(spark):
+    with modest_writes(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
