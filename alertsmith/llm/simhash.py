@@ -25,6 +25,7 @@ from alertsmith.plans.staging import stored
 
 HALF_BITS = 32
 SHINGLE_SEED = 42
+_PRINTS_PER_TASK = 16_000
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -91,8 +92,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, crowd: int = 2000,
     and an empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    linkable = distinct.where(F.col("first").isNotNull())
+    distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    linkable = distinct.where(F.col("first").isNotNull()).repartition(1 + distinct.count() // _PRINTS_PER_TASK)
     keyed = linkable.select("bits", "first", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("blank")).withColumn(
         "rest", F.expr(f"bits & {_half('blank')} & ~shiftleft(1L, blank)"))
     sizes = keyed.groupBy("blank", "rest").agg(F.count("*").alias("size")).where("size > 1")
