@@ -148,7 +148,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str =
     the first language in alphabetical order. Added columns replace columns of
     the same names.
     """
-    names, matrix = list(prototypes), np.array(list(prototypes.values())).reshape(len(prototypes), -1)
+    names, matrix = list(prototypes), np.array(list(prototypes.values())).reshape(-1, DIMENSIONS)
 
     @F.pandas_udf("lang string, score double")
     def nearest(texts: pd.Series) -> pd.DataFrame:
