@@ -10,25 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertsmith.session import shared_dir
 
-# While a table is written: shuffle files go as soon as the query has ended, and
-# Python workers get long texts in batches that fit their memory.
-_WHILE_WRITING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
-}
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_BATCH_DEFAULT = "10000"
 
 
 @contextlib.contextmanager
-def modest_writes(spark: SparkSession) -> Iterator[None]:
-    """Keep the disk and memory that a write takes small; the session's own settings return afterwards."""
-    before = {key: spark.conf.get(key, None) for key in _WHILE_WRITING}
-    for key, value in _WHILE_WRITING.items():
-        spark.conf.set(key, value)
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each query as soon as it has ended."""
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
     try:
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches that fit a worker's memory, unless the session has a size of its own."""
+    if spark.conf.get(_BATCH, _BATCH_DEFAULT) == _BATCH_DEFAULT:
+        spark.conf.set(_BATCH, "1000")
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -39,6 +40,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/stages/{label}-{uuid.uuid4().hex}"
-    with modest_writes(spark):
+    small_batches(spark)
+    with short_lived_shuffles(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
