@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertsmith.llm.word_cache import WordCache
+from alertsmith.plans.staging import small_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 64
@@ -107,6 +108,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
                 yield pd.DataFrame({"doc_id": part["doc_id"], "ids": pd.Series(
                     list(coder.encode(part["text"])), index=part.index, dtype=object)})
 
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInPandas(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 

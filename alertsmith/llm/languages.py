@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertsmith.plans.staging import small_batches
+
 UNKNOWN = "und"
 DIMENSIONS = 1024
 _BLOCK_LETTERS = 1 << 18
@@ -75,10 +77,10 @@ def _add_profiles(out: np.ndarray, texts: list[int], parts: list[np.ndarray]) ->
     counts = np.bincount(rows[:-2][within] * len(kinds) + which, minlength=len(parts) * len(kinds))
     counts = counts.reshape(len(parts), -1).astype(np.float32)
     first, second = np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1)
-    for at in range(0, len(kinds), 8192):
-        some = kinds[at:at + 8192]
+    for at in range(0, len(kinds), 2048):
+        some = kinds[at:at + 2048]
         bound = first[some // size ** 2] * second[some // size % size] * vectors[some % size]
-        for text, row in zip(texts, counts[:, at:at + 8192] @ bound.astype(np.float32)):
+        for text, row in zip(texts, counts[:, at:at + 2048] @ bound.astype(np.float32)):
             out[text] += row
 
 
@@ -94,7 +96,7 @@ def profiles(texts) -> np.ndarray:
             owners.append(i)
             parts.append(letters[at:at + _BLOCK_LETTERS + 2])
             held += len(parts[-1])
-            if held >= _BLOCK_LETTERS or len(parts) >= 128:
+            if held >= _BLOCK_LETTERS or len(parts) >= 64:
                 _add_profiles(out, owners, parts)
                 owners, parts, held = [], [], 0
     if parts:
@@ -148,6 +150,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str =
     the first language in alphabetical order. Added columns replace columns of
     the same names.
     """
+    small_batches(docs.sparkSession)
     names, matrix = list(prototypes), np.array(list(prototypes.values())).reshape(-1, DIMENSIONS)
 
     @F.pandas_udf("lang string, score double")
