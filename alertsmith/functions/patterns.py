@@ -26,11 +26,13 @@ URL = r"(?iU)https?://[^\s\x{1c}-\x{1f}<>\"')\]},;]+"
 # Host of a URL written with a lower-case scheme: up to '/', ':' or white space.
 URL_HOST = r"(?U)https?://([^/:\s\x{1c}-\x{1f}]+)"
 
-# DNS labels (1-63 letters, digits, inner hyphens) each followed by '.', then a
-# listed suffix. The label group is capped at 127 repetitions so the Java
-# matcher's recursion stays bounded on pathological runs of dotted labels.
-_LABEL = r"[a-z0-9](?:[a-z0-9-]{0,61}[a-z0-9])?\."
-DOMAIN = rf"(?iu){START}(?:{_LABEL}){{1,127}}(?:{'|'.join(config.DOMAIN_SUFFIXES)}){END}"
+# DNS labels (1-63 letters, digits, inner hyphens) divided by dots, the last one
+# a listed suffix. After the first label, the name is taken one character at a
+# time, and what no name may hold is ruled out by looking back, so names of any
+# number of labels match without recursion.
+_NO_NAME = r"\.\.|\.-|-\.|[a-z0-9-]{64}"
+DOMAIN = (rf"(?iu){START}[a-z0-9](?:[a-z0-9-]{{0,61}}[a-z0-9])?\.(?:[a-z0-9.-](?<!{_NO_NAME}))+"
+          rf"(?<=\.(?:{'|'.join(config.DOMAIN_SUFFIXES)})){END}")
 
 SHA256 = rf"{START}[0-9a-fA-F]{{64}}{END}"
 SHA1 = rf"{START}[0-9a-fA-F]{{40}}{END}"

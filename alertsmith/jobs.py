@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from alertsmith import config
 from alertsmith.functions.addresses import is_private, is_valid_ipv4
-from alertsmith.operators import cleaning, detection, enrichment, extraction, providers, response, scoring, views
+from alertsmith.operators import cleaning, detection, enrichment, extraction, hunting, providers, response, scoring, views
 from alertsmith.plans import sinks, triage as T
 from alertsmith.sources import alerts as alert_src
 from alertsmith.sources import catalog, incidents, intel, logs
@@ -88,7 +88,7 @@ def validate_alerts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dedup_alerts(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.dedup_alerts(cleaning.claim_alert_ids(_parsed(spark, d)))
+    return cleaning.dedup_alerts(_parsed(spark, d))
 
 
 def normalize_timestamps(spark: SparkSession, d: str) -> DataFrame:
@@ -117,28 +117,28 @@ def classify_addresses(spark: SparkSession, d: str) -> DataFrame:
     return detection.classify_addresses(load_table(spark, d, "netlogs"))
 
 
-def detect_brute_force(spark: SparkSession, d: str) -> DataFrame:
-    return detection.detect_brute_force(_bound_logs(spark, d), CFG.rules)
+def detect_brute_force(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return detection.detect_brute_force(_bound_logs(spark, d), cfg.rules)
 
 
-def detect_malicious_attachment(spark: SparkSession, d: str) -> DataFrame:
-    return detection.detect_malicious_attachment(_bound_logs(spark, d), CFG.rules)
+def detect_malicious_attachment(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return detection.detect_malicious_attachment(_bound_logs(spark, d), cfg.rules)
 
 
-def detect_c2_beaconing(spark: SparkSession, d: str) -> DataFrame:
-    return detection.detect_c2_beaconing(_bound_logs(spark, d), CFG.rules)
+def detect_c2_beaconing(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return detection.detect_c2_beaconing(_bound_logs(spark, d), cfg.rules)
 
 
-def detect_data_exfiltration(spark: SparkSession, d: str) -> DataFrame:
-    return detection.detect_data_exfiltration(_bound_logs(spark, d), CFG.rules)
+def detect_data_exfiltration(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return detection.detect_data_exfiltration(_bound_logs(spark, d), cfg.rules)
 
 
-def detect_lateral_movement(spark: SparkSession, d: str) -> DataFrame:
-    return detection.detect_lateral_movement(_bound_logs(spark, d), CFG.rules, run_ts=CFG.run_ts)
+def detect_lateral_movement(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return detection.detect_lateral_movement(_bound_logs(spark, d), cfg.rules, run_ts=cfg.run_ts)
 
 
-def detect_all(spark: SparkSession, d: str) -> DataFrame:
-    return detection.detect_all(_bound_logs(spark, d), CFG.rules, CFG.run_ts)
+def detect_all(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return detection.detect_all(_bound_logs(spark, d), cfg.rules, cfg.run_ts)
 
 
 def ssh_bruteforce_urgency(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
@@ -166,32 +166,32 @@ def ssh_bruteforce_urgency(spark: SparkSession, d: str, cfg: config.TriageConfig
 
 # --- extraction -----------------------------------------------------------------------------
 
-def extract_ips(spark: SparkSession, d: str) -> DataFrame:
-    return extraction.extract_ips(clean_alerts(spark, d))
+def extract_ips(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return extraction.extract_ips(clean_alerts(spark, d, cfg=cfg))
 
 
-def extract_urls(spark: SparkSession, d: str) -> DataFrame:
-    return extraction.extract_urls(clean_alerts(spark, d))
+def extract_urls(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return extraction.extract_urls(clean_alerts(spark, d, cfg=cfg))
 
 
-def extract_domains(spark: SparkSession, d: str) -> DataFrame:
-    return extraction.extract_domains(clean_alerts(spark, d))
+def extract_domains(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return extraction.extract_domains(clean_alerts(spark, d, cfg=cfg))
 
 
-def extract_hashes(spark: SparkSession, d: str) -> DataFrame:
-    return extraction.extract_hashes(clean_alerts(spark, d))
+def extract_hashes(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return extraction.extract_hashes(clean_alerts(spark, d, cfg=cfg))
 
 
-def extract_emails(spark: SparkSession, d: str) -> DataFrame:
-    return extraction.extract_emails(clean_alerts(spark, d))
+def extract_emails(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return extraction.extract_emails(clean_alerts(spark, d, cfg=cfg))
 
 
-def ioc_context(spark: SparkSession, d: str) -> DataFrame:
-    return extraction.ioc_context(clean_alerts(spark, d))
+def ioc_context(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return extraction.ioc_context(clean_alerts(spark, d, cfg=cfg))
 
 
-def extract_text_iocs(spark: SparkSession, d: str) -> DataFrame:
-    return extraction.extract_text_iocs(clean_alerts(spark, d))
+def extract_text_iocs(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return extraction.extract_text_iocs(clean_alerts(spark, d, cfg=cfg))
 
 
 def extract_document_iocs(spark: SparkSession, d: str) -> DataFrame:
@@ -199,150 +199,150 @@ def extract_document_iocs(spark: SparkSession, d: str) -> DataFrame:
     return extraction.extract_text_iocs(docs, key="doc_id", text="text").drop("is_private")
 
 
-def extract_alert_iocs(spark: SparkSession, d: str) -> DataFrame:
-    return extraction.extract_alert_iocs(clean_alerts(spark, d)).drop("seq")
+def extract_alert_iocs(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return extraction.extract_alert_iocs(clean_alerts(spark, d, cfg=cfg)).drop("seq")
 
 
-def dedup_iocs(spark: SparkSession, d: str) -> DataFrame:
-    rows = extraction.dedup_iocs(extraction.extract_alert_iocs(clean_alerts(spark, d)))
+def dedup_iocs(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    rows = extraction.dedup_iocs(extraction.extract_alert_iocs(clean_alerts(spark, d, cfg=cfg)))
     return rows.select("ioc_type", "value", "alert_id", "ioc_pos", "context")
 
 
-def _per_alert_iocs(spark: SparkSession, d: str) -> DataFrame:
-    return extraction.dedup_iocs_per_alert(clean_alerts(spark, d))
+def _per_alert_iocs(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return extraction.dedup_iocs_per_alert(clean_alerts(spark, d, cfg=cfg))
 
 
-def dedup_iocs_per_alert(spark: SparkSession, d: str) -> DataFrame:
-    return _per_alert_iocs(spark, d).select("alert_id", "ioc_type", "value", "ioc_pos", "context")
+def dedup_iocs_per_alert(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return _per_alert_iocs(spark, d, cfg=cfg).select("alert_id", "ioc_type", "value", "ioc_pos", "context")
 
 
-def ioc_summary(spark: SparkSession, d: str) -> DataFrame:
-    return extraction.ioc_summary(_per_alert_iocs(spark, d))
+def ioc_summary(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return extraction.ioc_summary(_per_alert_iocs(spark, d, cfg=cfg))
 
 
-def approx_ioc_summary(spark: SparkSession, d: str) -> DataFrame:
-    return extraction.approx_ioc_summary(_per_alert_iocs(spark, d))
+def approx_ioc_summary(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return extraction.approx_ioc_summary(_per_alert_iocs(spark, d, cfg=cfg))
 
 
 # --- enrichment and scoring -----------------------------------------------------------------
 
-def enrich_from_feed(spark: SparkSession, d: str) -> DataFrame:
-    return enrichment.enrich_from_feed(_per_alert_iocs(spark, d), _feed(spark, d), CFG)
+def enrich_from_feed(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return enrichment.enrich_from_feed(_per_alert_iocs(spark, d, cfg=cfg), _feed(spark, d), cfg)
 
 
-def enrich_iocs(spark: SparkSession, d: str) -> DataFrame:
-    return enrichment.enrich_iocs(_per_alert_iocs(spark, d), _feed(spark, d), CFG).drop(
+def enrich_iocs(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return enrichment.enrich_iocs(_per_alert_iocs(spark, d, cfg=cfg), _feed(spark, d), cfg).drop(
         "vt_link", "enrichment_source")
 
 
-def alert_evidence(spark: SparkSession, d: str) -> DataFrame:
-    return alert_triage(spark, d).evidence
+def alert_evidence(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return alert_triage(spark, d, cfg=cfg).evidence
 
 
-def score_alerts(spark: SparkSession, d: str) -> DataFrame:
-    return alert_triage(spark, d).scores.select(
+def score_alerts(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return alert_triage(spark, d, cfg=cfg).scores.select(
         "alert_id", "score", "detection_part", "abuse_part", "tactic_part", "type_part", "source_part",
         "hint_boost")
 
 
-def classify_severity(spark: SparkSession, d: str) -> DataFrame:
-    return alert_triage(spark, d).scores.select("alert_id", "score", "severity")
+def classify_severity(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return alert_triage(spark, d, cfg=cfg).scores.select("alert_id", "score", "severity")
 
 
-def recommend_actions(spark: SparkSession, d: str) -> DataFrame:
-    return alert_triage(spark, d).scores.select("alert_id", "severity", "recommended_action")
+def recommend_actions(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return alert_triage(spark, d, cfg=cfg).scores.select("alert_id", "severity", "recommended_action")
 
 
-def alert_intel_coverage(spark: SparkSession, d: str) -> DataFrame:
+def alert_intel_coverage(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
     """Feed coverage per alert source and type over the clean alerts."""
-    t = alert_triage(spark, d)
+    t = alert_triage(spark, d, cfg=cfg)
     return enrichment.intel_coverage(t.alerts, t.reports)
 
 
-def map_techniques(spark: SparkSession, d: str) -> DataFrame:
-    return alert_triage(spark, d).techniques.select("alert_id", "rank", "technique_id", "tactic", "severity")
+def map_techniques(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return alert_triage(spark, d, cfg=cfg).techniques.select("alert_id", "rank", "technique_id", "tactic", "severity")
 
 
-def backfill_tactic(spark: SparkSession, d: str) -> DataFrame:
-    return alert_triage(spark, d).tactics
+def backfill_tactic(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return alert_triage(spark, d, cfg=cfg).tactics
 
 
 # --- response planning ----------------------------------------------------------------------
 
-def plan_tickets(spark: SparkSession, d: str) -> DataFrame:
-    t = alert_triage(spark, d)
-    return response.plan_tickets(t.scores, CFG).select("alert_id", "action_id", "action_type", "target", "status")
+def plan_tickets(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    t = alert_triage(spark, d, cfg=cfg)
+    return response.plan_tickets(t.scores, cfg).select("alert_id", "action_id", "action_type", "target", "status")
 
 
-def plan_ip_blocks(spark: SparkSession, d: str) -> DataFrame:
-    t = alert_triage(spark, d)
-    return response.plan_ip_blocks(t.scores, t.reports, CFG).select(
+def plan_ip_blocks(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    t = alert_triage(spark, d, cfg=cfg)
+    return response.plan_ip_blocks(t.scores, t.reports, cfg).select(
         "alert_id", "target", "ioc_pos", "action_id", "action_type", "status")
 
 
-def plan_sinkholes(spark: SparkSession, d: str) -> DataFrame:
-    t = alert_triage(spark, d)
-    return response.plan_sinkholes(t.scores, t.reports, CFG).select(
+def plan_sinkholes(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    t = alert_triage(spark, d, cfg=cfg)
+    return response.plan_sinkholes(t.scores, t.reports, cfg).select(
         "alert_id", "target", "ioc_pos", "action_id", "action_type", "status")
 
 
-def plan_quarantines(spark: SparkSession, d: str) -> DataFrame:
-    t = alert_triage(spark, d)
-    return response.plan_quarantines(t.scores, CFG).select(
+def plan_quarantines(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    t = alert_triage(spark, d, cfg=cfg)
+    return response.plan_quarantines(t.scores, cfg).select(
         "alert_id", "target", "target_is_internal", "action_id", "action_type", "status")
 
 
-def plan_responses(spark: SparkSession, d: str) -> DataFrame:
-    return alert_triage(spark, d).actions.select(
+def plan_responses(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return alert_triage(spark, d, cfg=cfg).actions.select(
         "alert_id", "action_pos", "action_id", "action_type", "target", "status")
 
 
 # --- incidents and run outputs --------------------------------------------------------------
 
-def build_incidents(spark: SparkSession, d: str) -> DataFrame:
-    return T.build_incidents(T.per_alert(alert_triage(spark, d)), CFG)
+def build_incidents(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return T.build_incidents(T.per_alert(alert_triage(spark, d, cfg=cfg)), cfg)
 
 
-def run_metrics(spark: SparkSession, d: str) -> DataFrame:
-    return T.run_metrics(T.per_alert(alert_triage(spark, d)), CFG)
+def run_metrics(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return T.run_metrics(T.per_alert(alert_triage(spark, d, cfg=cfg)), cfg)
 
 
-def notification_outbox(spark: SparkSession, d: str) -> DataFrame:
-    rows = T.per_alert(alert_triage(spark, d))
-    return sinks.write_outbox(spark, T.notification_payloads(rows), sinks.run_folder(spark, d, "alerts", CFG))
+def notification_outbox(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    rows = T.per_alert(alert_triage(spark, d, cfg=cfg))
+    return sinks.write_outbox(spark, T.notification_payloads(rows), sinks.run_folder(spark, d, "alerts", cfg))
 
 
-def write_incidents(spark: SparkSession, d: str) -> DataFrame:
-    rows = T.per_alert(alert_triage(spark, d))
-    return sinks.write_incidents(spark, T.incident_documents(rows, CFG),
-                                 sinks.run_folder(spark, d, "alerts", CFG))
+def write_incidents(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    rows = T.per_alert(alert_triage(spark, d, cfg=cfg))
+    return sinks.write_incidents(spark, T.incident_documents(rows, cfg),
+                                 sinks.run_folder(spark, d, "alerts", cfg))
 
 
-def incident_table(spark: SparkSession, d: str) -> DataFrame:
-    rows = T.per_alert(alert_triage(spark, d))
+def incident_table(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    rows = T.per_alert(alert_triage(spark, d, cfg=cfg))
     return sinks.append_incident_history(
-        spark, T.incident_documents(rows, CFG), load_table(spark, d, "incident_files"),
-        sinks.history_folder(spark, d, "alerts"), sinks.run_id(d, "alerts", CFG))
+        spark, T.incident_documents(rows, cfg), load_table(spark, d, "incident_files"),
+        sinks.history_folder(spark, d, "alerts"), sinks.run_key(spark, d, "alerts", cfg))
 
 
-def action_audit(spark: SparkSession, d: str, run: str | None = None) -> DataFrame:
-    t = alert_triage(spark, d)
+def action_audit(spark: SparkSession, d: str, run: str | None = None, cfg: config.TriageConfig = CFG) -> DataFrame:
+    t = alert_triage(spark, d, cfg=cfg)
     return sinks.append_audit(spark, t.actions, sinks.dataset_folder(spark, d),
-                              run or sinks.run_id(d, "alerts", CFG), CFG)
+                              run or sinks.run_id(d, "alerts", cfg), cfg, sinks.run_key(spark, d, "alerts", cfg))
 
 
 # --- end-to-end triage ----------------------------------------------------------------------
 
-def triage_alert_files(spark: SparkSession, d: str, scope: str = "alert") -> DataFrame:
-    return sinks.run_alert_triage(spark, d, scope, CFG)
+def triage_alert_files(spark: SparkSession, d: str, scope: str = "alert", cfg: config.TriageConfig = CFG) -> DataFrame:
+    return sinks.run_alert_triage(spark, d, scope, cfg)
 
 
-def triage_alert_files_run_scope(spark: SparkSession, d: str) -> DataFrame:
-    return sinks.run_alert_triage(spark, d, "run", CFG)
+def triage_alert_files_run_scope(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return sinks.run_alert_triage(spark, d, "run", cfg)
 
 
-def triage_network_logs(spark: SparkSession, d: str) -> DataFrame:
-    return sinks.run_log_triage(spark, d, CFG)
+def triage_network_logs(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return sinks.run_log_triage(spark, d, cfg)
 
 
 # --- stored incident views ------------------------------------------------------------------
@@ -389,12 +389,12 @@ def _responses(spark: SparkSession, d: str) -> DataFrame:
     return load_table(spark, d, "intel_responses")
 
 
-def _needed_keys(spark: SparkSession, d: str) -> DataFrame:
-    return providers.needed_keys(extraction.extract_alert_iocs(clean_alerts(spark, d)))
+def _needed_keys(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return providers.needed_keys(extraction.extract_alert_iocs(clean_alerts(spark, d, cfg=cfg)))
 
 
-def plan_lookups(spark: SparkSession, d: str) -> DataFrame:
-    keys = extraction.extract_alert_iocs(clean_alerts(spark, d)).select("ioc_type", F.col("value").alias("ioc_value"))
+def plan_lookups(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    keys = extraction.extract_alert_iocs(clean_alerts(spark, d, cfg=cfg)).select("ioc_type", F.col("value").alias("ioc_value"))
     return providers.plan_lookups(keys.distinct())
 
 
@@ -410,19 +410,42 @@ def flatten_pulse_reports(spark: SparkSession, d: str) -> DataFrame:
     return providers.flatten_pulse_reports(_responses(spark, d))
 
 
-def consolidate_intel(spark: SparkSession, d: str) -> DataFrame:
-    return providers.consolidate_intel(_responses(spark, d), CFG.run_ts)
+def consolidate_intel(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return providers.consolidate_intel(_responses(spark, d), cfg.run_ts)
 
 
-def enrich_from_providers(spark: SparkSession, d: str) -> DataFrame:
-    return sinks.run_provider_enrichment(spark, d, _needed_keys(spark, d), _responses(spark, d), CFG)
+def enrich_from_providers(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return sinks.run_provider_enrichment(spark, d, _needed_keys(spark, d, cfg=cfg), _responses(spark, d), cfg)
 
 
-def refresh_intel(spark: SparkSession, d: str) -> DataFrame:
+def refresh_intel(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
     """Fresh-or-lookup decision per needed indicator; new complete results for
     the indicators without a fresh entry are appended to the intel history."""
-    needed = _needed_keys(spark, d)
-    decision = providers.refresh_intel(needed, load_table(spark, d, "intel_cache"), CFG.run_ts,
-                                       CFG.intel_ttl_seconds, "api")
-    return sinks.append_fresh_intel(spark, d, decision, _responses(spark, d), CFG)
+    needed = _needed_keys(spark, d, cfg=cfg)
+    stored = load_table(spark, d, "intel_cache").unionByName(sinks.intel_history(spark, d, cfg.run_ts).drop("run_ts"))
+    decision = providers.refresh_intel(needed, stored, cfg.run_ts,
+                                       cfg.intel_ttl_seconds, "api")
+    return sinks.append_fresh_intel(spark, d, decision, _responses(spark, d), cfg)
 
+
+
+# --- questions across incidents and logs ----------------------------------------------------
+
+def source_noise_ranking(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return hunting.source_noise_ranking(alert_triage(spark, d, cfg=cfg).scores)
+
+
+def repeat_offenders(spark: SparkSession, d: str, min_incidents: int = 2) -> DataFrame:
+    return hunting.repeat_offenders(load_table(spark, d, "report_history"), min_incidents)
+
+
+def reopen_incidents(spark: SparkSession, d: str) -> DataFrame:
+    return hunting.reopen_incidents(load_table(spark, d, "incident_files"), _feed(spark, d))
+
+
+def incident_campaigns(spark: SparkSession, d: str) -> DataFrame:
+    return hunting.incident_campaigns(load_table(spark, d, "incident_files"))
+
+
+def exposed_hosts(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return hunting.exposed_hosts(read_logs(spark, d), detect_all(spark, d, cfg=cfg), _feed(spark, d))

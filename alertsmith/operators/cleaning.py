@@ -43,17 +43,17 @@ def claim_alert_ids(parsed: DataFrame) -> DataFrame:
     """The first valid record (smallest record_id) per trimmed alert id, with
     all its fields; ``alert_id`` is the trimmed id.
 
-    One aggregate with partial ``min`` per map task: a hot id holding a third of
-    the records is folded to one row per task before the shuffle.
+    Only ids are aggregated, with a partial ``min`` in each map task; the texts
+    are fetched afterwards for the records that won.
     """
     fields = ["record_id", "file_name", *[f for f in ALERT_FIELDS if f != "alert_id"], "body"]
-    valid = parsed.filter(_is_valid()).withColumn("id_key", strip_ws(F.col("alert_id")))
-    first = valid.groupBy("id_key").agg(F.min(F.struct(*fields)).alias("first"))
-    return first.select(F.col("id_key").alias("alert_id"), "first.*")
+    return dedup_alerts(parsed).join(parsed.select(*fields), "record_id").select("alert_id", *fields)
 
 
-def dedup_alerts(claims: DataFrame) -> DataFrame:
-    return claims.select("alert_id", "record_id")
+def dedup_alerts(parsed: DataFrame) -> DataFrame:
+    """The trimmed id and the record_id of each first valid record."""
+    return (parsed.filter(_is_valid()).groupBy(strip_ws(F.col("alert_id")).alias("alert_id"))
+            .agg(F.min("record_id").alias("record_id")))
 
 
 def with_event_time(claims: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T_
 
 from alertsmith import config
 from alertsmith.operators import detection
@@ -33,13 +34,28 @@ from alertsmith.session import output_dir
 from alertsmith.sources import alerts as alert_src
 from alertsmith.sources import incidents as incident_src
 from alertsmith.sources import intel
-from alertsmith.sources.tables import load_table
+from alertsmith.sources.tables import INTEL_CACHE, load_table, table_path
 
 
 # --- folders and write-once publishing ------------------------------------------------------
 
+RUN_TABLES = ("netlogs", "raw_alerts", "intel_feed", "intel_responses", "intel_cache", "attack_techniques",
+              "attack_links", "incident_files")
+
+
 def dataset_key(tables_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    """Names the folder of tables; addresses with a scheme don't depend on the working directory."""
+    address = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    return hashlib.sha1(address.encode()).hexdigest()[:12]
+
+
+def input_state(spark: SparkSession, tables_dir: str, cfg: config.TriageConfig) -> str:
+    """Changes whenever a file of the landed tables or a parameter of the run does."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(tables_dir, name) for name in RUN_TABLES])
+             .select(F.xxhash64(F.regexp_extract("path", r"[^/]*/?[^/]*$", 0), "modificationTime", "length").alias("h")))
+    listed = files.agg(F.count("*").alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("h")).first()
+    return hashlib.sha1(f"{listed['n']} {listed['h']} {cfg!r}".encode()).hexdigest()[:12]
 
 
 def dataset_folder(spark: SparkSession, tables_dir: str) -> str:
@@ -51,7 +67,12 @@ def run_id(tables_dir: str, kind: str, cfg: config.TriageConfig) -> str:
 
 
 def run_folder(spark: SparkSession, tables_dir: str, kind: str, cfg: config.TriageConfig) -> str:
-    return os.path.join(dataset_folder(spark, tables_dir), "runs", run_id(tables_dir, kind, cfg))
+    return os.path.join(dataset_folder(spark, tables_dir), "runs", run_key(spark, tables_dir, kind, cfg))
+
+
+def run_key(spark: SparkSession, tables_dir: str, kind: str, cfg: config.TriageConfig) -> str:
+    """A run over the same files with the same parameters has the same key and reuses its outputs."""
+    return f"{run_id(tables_dir, kind, cfg)}-{input_state(spark, tables_dir, cfg)}"
 
 
 _ATTEMPT = re.compile(r"^(.*)/committed/attempt=(attempt-[0-9a-f]+)/")
@@ -187,12 +208,12 @@ def append_incident_history(spark: SparkSession, docs: DataFrame, files: DataFra
 
 
 def append_audit(spark: SparkSession, actions: DataFrame, folder: str, run: str,
-                 cfg: config.TriageConfig = config.DEFAULT) -> DataFrame:
+                 cfg: config.TriageConfig = config.DEFAULT, key: str | None = None) -> DataFrame:
     """Append the run's planned actions to the JSON Lines audit trail,
     partitioned by run_id; return the current run's entries."""
     rows = actions.select(F.lit(run).alias("run_id"), F.lit(cfg.run_ts).cast("timestamp").alias("run_ts"),
                           "alert_id", "action_pos", "action_id", "action_type", "target", "status", "details")
-    path = publish_once(spark, os.path.join(folder, "audit", f"run_id={run}"),
+    path = publish_once(spark, os.path.join(folder, "audit", f"run_id={key or run}"),
                         lambda p: rows.drop("run_id").write.json(p))
     back = spark.read.schema("run_ts timestamp, alert_id string, action_pos int, action_id string, "
                              "action_type string, target string, status string, details string").json(path)
@@ -213,8 +234,8 @@ def _feed_and_catalog(spark: SparkSession, d: str):
 
 
 def history_folder(spark: SparkSession, d: str, kind: str) -> str:
-    """Folder of the incident history fed by one kind of run."""
-    return os.path.join(dataset_folder(spark, d), kind)
+    """Folder of the incident history; runs that give an alert another set of indicators keep their own."""
+    return os.path.join(dataset_folder(spark, d), "alerts_runscope" if kind == "alerts_runscope" else "history")
 
 
 def publish_triage(spark: SparkSession, t: T.Triage, d: str, kind: str,
@@ -226,7 +247,7 @@ def publish_triage(spark: SparkSession, t: T.Triage, d: str, kind: str,
     stop, read it back instead of recomputing extraction and enrichment.
     """
     folder = run_folder(spark, d, kind, cfg)
-    run = run_id(d, kind, cfg)
+    run, key = run_id(d, kind, cfg), os.path.basename(folder)
     ledger_path = publish_once(spark, os.path.join(folder, "ledger"), _parquet(T.per_alert(t)))
     ledger = spark.read.parquet(ledger_path)
     actions = ledger.select("alert_id", F.posexplode("actions").alias("action_pos", "a")).select(
@@ -235,8 +256,8 @@ def publish_triage(spark: SparkSession, t: T.Triage, d: str, kind: str,
     docs = T.incident_documents(ledger, cfg)
     write_incidents(spark, docs, folder)
     append_incident_history(spark, docs, load_table(spark, d, "incident_files"),
-                            history_folder(spark, d, kind), run)
-    append_audit(spark, actions, dataset_folder(spark, d), run, cfg)
+                            history_folder(spark, d, kind), key)
+    append_audit(spark, actions, dataset_folder(spark, d), run, cfg, key)
     write_outbox(spark, T.notification_payloads(ledger), folder)
     publish_once(spark, os.path.join(folder, "metrics"), _parquet(T.run_metrics(ledger, cfg)))
     return ledger
@@ -306,11 +327,25 @@ def run_provider_enrichment(spark: SparkSession, d: str, needed: DataFrame, resp
     result = providers.enrich_from_providers(needed, responses, cfg.run_ts)
     res_path = publish_once(spark, os.path.join(folder, "results"), _parquet(result))
     result = spark.read.parquet(res_path)
-    history = os.path.join(dataset_folder(spark, d), "intel_history", f"run={run_id(d, 'intel', cfg)}")
-    publish_once(spark, history, _parquet(
-        result.filter("complete").withColumn("enrichment_source", F.lit("api"))
-        .withColumn("fetched_at", F.lit(cfg.run_ts).cast("timestamp"))))
-    return result
+    append_intel(spark, d, result, os.path.basename(folder), cfg)
+    return result.drop("fetched_at")
+
+
+def intel_history(spark: SparkSession, d: str, before=None) -> DataFrame:
+    """Results that runs have added to the stored intel, with its columns and ``run_ts``; only of runs before a time if one is given."""
+    schema = T_.StructType([*INTEL_CACHE.fields, T_.StructField("run_ts", T_.TimestampType())])
+    paths = published(spark, os.path.join(dataset_folder(spark, d), "intel_history"))
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return rows if before is None else rows.where(F.col("run_ts") < F.lit(before).cast("timestamp"))
+
+
+def append_intel(spark: SparkSession, d: str, results: DataFrame, key: str, cfg: config.TriageConfig) -> None:
+    """Add complete results that aren't stored yet, each with the time of its own responses."""
+    rows = results.filter("complete").withColumns({
+        "entry_id": F.xxhash64("ioc_type", "ioc_value", "fetched_at"), "enrichment_source": F.lit("api"),
+        "run_ts": F.lit(cfg.run_ts).cast("timestamp")}).select(*INTEL_CACHE.names, "run_ts")
+    new = rows.join(intel_history(spark, d).select("entry_id"), "entry_id", "left_anti").select(*rows.columns)
+    publish_once(spark, os.path.join(dataset_folder(spark, d), "intel_history", f"run={key}"), _parquet(new))
 
 
 def append_fresh_intel(spark: SparkSession, d: str, decision: DataFrame, responses: DataFrame,
@@ -324,9 +359,5 @@ def append_fresh_intel(spark: SparkSession, d: str, decision: DataFrame, respons
     path = publish_once(spark, os.path.join(folder, "decision"), _parquet(decision))
     decision = spark.read.parquet(path)
     misses = decision.filter(~F.col("cached")).select("ioc_type", "ioc_value")
-    fresh = (providers.enrich_from_providers(misses, responses, cfg.run_ts).filter("complete")
-             .withColumn("enrichment_source", F.lit("api"))
-             .withColumn("fetched_at", F.lit(cfg.run_ts).cast("timestamp")))
-    publish_once(spark, os.path.join(dataset_folder(spark, d), "intel_history", f"run={run_id(d, 'refresh', cfg)}"),
-                 _parquet(fresh))
+    append_intel(spark, d, providers.enrich_from_providers(misses, responses, cfg.run_ts), os.path.basename(folder), cfg)
     return decision

@@ -192,71 +192,38 @@ def build_incidents(rows: DataFrame, cfg: config.TriageConfig = config.DEFAULT)
     )
 
 
-# Chat colours and emoji per severity.
-SEVERITY_COLORS = {"CRITICAL": "#FF0000", "HIGH": "#FF8C00", "MEDIUM": "#FFD700", "LOW": "#1E90FF",
-                   "INFO": "#808080"}
-SEVERITY_EMOJI = {"CRITICAL": "\U0001F6A8", "HIGH": "\U0001F525", "MEDIUM": "⚠️",
-                  "LOW": "\U0001F440", "INFO": "ℹ️"}
+# Colour of the bar beside a chat message, from calm to urgent.
+SEVERITY_COLORS = {"INFO": "#9AA5B1", "LOW": "#3E7CB1", "MEDIUM": "#D9A404", "HIGH": "#D1495B", "CRITICAL": "#7B1E3A"}
 
 
-def _mrkdwn(text: Column) -> Column:
-    return F.struct(F.lit("mrkdwn").alias("type"), text.alias("text"))
-
-
-def _block(kind: str, text: Column | None = None, fields: Column | None = None) -> Column:
-    tstruct = "struct<type:string,text:string>"
-    return F.struct(
-        F.lit(kind).alias("type"),
-        (text if text is not None else F.lit(None).cast(tstruct)).alias("text"),
-        (fields if fields is not None else F.lit(None).cast(f"array<{tstruct}>")).alias("fields"))
-
-
-def notification_payloads(rows: DataFrame, raw_log_chars: int = 200, families_shown: int = 2) -> DataFrame:
+def notification_payloads(rows: DataFrame, raw_log_chars: int = 160, indicators_shown: int = 5) -> DataFrame:
     """One chat message per alert, at every severity, as JSON text.
 
-    Blocks: a header; id, time, upper-cased source and score; a divider; the
-    malicious indicators if any; the tactic if any; the raw log cut to
-    ``raw_log_chars`` characters; the advice.
+    The message is one coloured attachment. Its title says what happened and how
+    urgent it is, its text what to do next, its fields hold the facts an analyst
+    looks up, and its footer the start of the log text.
     """
-    emoji = F.coalesce(F.try_element_at(enrichment.literal_map(SEVERITY_EMOJI), F.col("severity")), F.lit(""))
     color = F.coalesce(F.try_element_at(enrichment.literal_map(SEVERITY_COLORS), F.col("severity")),
                        F.lit(SEVERITY_COLORS["INFO"]))
     bad = F.filter("intel", lambda r: r["is_malicious"])
-    lines = F.transform(bad, lambda r: F.concat(
-        F.lit("• `"), r["ioc_value"], F.lit("` - VT: "),
-        F.when(r["vt_total"] > 0, F.concat(r["vt_malicious"].cast("string"), F.lit("/"),
-                                           r["vt_total"].cast("string"))).otherwise(F.lit("N/A")),
-        F.when(F.size(r["malware_families"]) > 0,
-               F.concat(F.lit(" ("), F.array_join(F.slice(r["malware_families"], 1, families_shown), ", "),
-                        F.lit(")"))).otherwise(F.lit(""))))
-    raw = F.coalesce(F.col("raw_log"), F.lit(""))
-    snip = F.when(F.length(raw) > raw_log_chars, F.concat(F.substring(raw, 1, raw_log_chars), F.lit("...")))\
-        .otherwise(raw)
-    header = _block("header", F.struct(F.lit("plain_text").alias("type"), F.concat(
-        emoji, F.lit(" "), F.col("severity"), F.lit(" SEVERITY ALERT: "), F.coalesce("alert_name", F.lit(""))
-    ).alias("text")))
-    facts = _block("section", fields=F.array(
-        _mrkdwn(F.concat(F.lit("*Alert ID:*\n"), F.col("alert_id"))),
-        _mrkdwn(F.concat(F.lit("*Timestamp:*\n"), F.date_format("event_time", "yyyy-MM-dd HH:mm:ss 'UTC'"))),
-        _mrkdwn(F.concat(F.lit("*Source:*\n"), F.upper(F.coalesce("source", F.lit(""))))),
-        _mrkdwn(F.concat(F.lit("*Score:*\n"), F.col("score").cast("string"), F.lit("/100")))))
-    blocks = F.array_compact(F.array(
-        header, facts, _block("divider"),
-        F.when(F.size(bad) > 0, _block("section", _mrkdwn(F.concat(
-            F.lit("*Threat Intelligence Match:*\n"), F.array_join(lines, "\n"), F.lit("\n"))))),
-        F.when(F.col("final_tactic").isNotNull() & (F.col("final_tactic") != ""),
-               _block("section", _mrkdwn(F.concat(F.lit("*MITRE Tactic:*\n"), F.col("final_tactic"))))),
-        _block("section", _mrkdwn(F.concat(F.lit("*Raw Log Evidence:*\n```"), snip, F.lit("```")))),
-        _block("section", _mrkdwn(F.concat(F.lit("*Recommended Action:*\n"), F.col("recommended_action")))),
-    ))
-    payload = F.struct(
-        F.concat(emoji, F.lit(" "), F.col("severity"), F.lit(" Alert: "), F.coalesce("alert_name", F.lit("")))
-         .alias("text"),
-        blocks.alias("blocks"),
-        F.array(F.struct(color.alias("color"))).alias("attachments"))
+    more = F.size(bad) - indicators_shown
+    values = F.concat(F.array_join(F.transform(F.slice(bad, 1, indicators_shown), lambda r: r["ioc_value"]), ", "),
+                      F.when(more > 0, F.format_string(" and %d more", more)).otherwise(F.lit("")))
+
+    def field(title: str, value: Column) -> Column:
+        return F.when(value != "", F.struct(F.lit(title).alias("title"), value.alias("value"), F.lit(True).alias("short")))
+
+    fields = F.array_compact(F.array(
+        field("incident", F.col("incident_id")), field("seen by", F.coalesce("source", F.lit(""))),
+        field("at", F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ssXXX")),
+        field("tactic", F.coalesce("final_tactic", F.lit(""))), field("known bad", values)))
+    title = F.concat(F.coalesce("alert_name", F.lit("unnamed alert")), F.lit(" ("), F.lower("severity"), F.lit(", "),
+                     F.col("score").cast("string"), F.lit(" points)"))
+    message = F.struct(F.array(F.struct(
+        color.alias("color"), title.alias("title"), title.alias("fallback"), F.col("recommended_action").alias("text"),
+        fields.alias("fields"), F.substring(F.coalesce("raw_log", F.lit("")), 1, raw_log_chars).alias("footer"))).alias("attachments"))
     return rows.select("alert_id", "incident_id", "severity", "score", color.alias("color"),
-                       F.size(bad).cast("int").alias("malicious_iocs"),
-                       F.to_json(payload).alias("payload"))
+                       F.size(bad).cast("int").alias("malicious_iocs"), F.to_json(message).alias("payload"))
 
 
 def run_metrics(rows: DataFrame, cfg: config.TriageConfig = config.DEFAULT,

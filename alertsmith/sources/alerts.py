@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from alertsmith.functions.json_text import is_json_object
+
 # Fields of an alert record, all read as text (numbers and booleans keep their JSON text).
 ALERT_FIELDS = ("alert_id", "timestamp", "alert_name", "alert_type", "source", "severity_hint",
                 "raw_log", "src_ip", "dst_ip", "user", "mitre_tactic")
@@ -19,7 +21,7 @@ def read_alerts(raw_alerts: DataFrame) -> DataFrame:
     the key is absent or JSON null, and for bodies that are not JSON objects)."""
     parsed = raw_alerts.select(
         "record_id", "file_name", "body",
-        F.json_object_keys("body").isNotNull().alias("is_object"),
+        is_json_object(F.col("body")).alias("is_object"),
         F.from_json("body", ALERT_BODY).alias("j"),
     )
     return parsed.select(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from alertsmith.functions.json_text import is_json_object
+
 _S = T.StringType()
 
 INTEL_ENTRY = T.StructType([
@@ -72,10 +74,10 @@ def parse_incidents(files: DataFrame) -> DataFrame:
     holding a string incident_id; empty and truncated files are corrupt."""
     parsed = files.select(
         "file_path", "content",
-        F.json_object_keys("content").isNotNull().alias("is_object"),
+        is_json_object(F.col("content")).alias("is_object"),
         F.from_json("content", INCIDENT_DOC).alias("doc"),
     )
-    string_id = F.col("content").rlike(r'"incident_id"\s*:\s*"')
+    string_id = F.to_json(F.try_variant_get(F.try_parse_json("content"), "$.incident_id", "variant")).startswith('"')
     corrupt = ~F.coalesce(F.col("is_object") & F.col("doc.incident_id").isNotNull() & string_id,
                           F.lit(False))
     return parsed.select(

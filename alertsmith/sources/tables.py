@@ -84,6 +84,17 @@ INCIDENT_FILES = T.StructType([
     T.StructField("content", _S),
 ])
 
+REPORT_HISTORY = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("incident_id", _S),
+    T.StructField("alert_name", _S),
+    T.StructField("severity", _S),
+    T.StructField("score", T.DoubleType()),
+    T.StructField("timestamp", _S),
+    T.StructField("mitre_tactic", _S),
+    T.StructField("raw_report_json", _S),
+])
+
 SCHEMAS = {
     "netlogs": NETLOGS,
     "raw_alerts": RAW_ALERTS,
@@ -93,6 +104,7 @@ SCHEMAS = {
     "attack_techniques": ATTACK_TECHNIQUES,
     "attack_links": ATTACK_LINKS,
     "incident_files": INCIDENT_FILES,
+    "report_history": REPORT_HISTORY,
 }
 
 

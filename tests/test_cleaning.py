@@ -48,7 +48,7 @@ def test_first_record_claims_the_id_even_with_a_bad_time(spark):
               _rec("Z"), "not json", "[1, 2]", json.dumps({"alert_id": None, "timestamp": "t", "alert_name": "n",
                                                              "raw_log": ""})]
     parsed, claims = _run(spark, bodies)
-    assert sorted((r["alert_id"], r["record_id"]) for r in C.dedup_alerts(claims).collect()) == [
+    assert sorted((r["alert_id"], r["record_id"]) for r in C.dedup_alerts(parsed).collect()) == [
         ("X", 0), ("Y", 2), ("Z", 5)]
     assert sorted(r["alert_id"] for r in C.normalize_alerts(claims).collect()) == ["Y", "Z"]
     tally = {r["status"]: r["records"] for r in C.ingest_tally(C.tag_records(parsed), claims).collect()}

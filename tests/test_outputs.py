@@ -22,17 +22,14 @@ def _rows(spark):
     ], ROWS)
 
 
-def test_payload_blocks(spark):
-    got = {r["alert_id"]: r for r in T.notification_payloads(_rows(spark)).collect()}
-    a = json.loads(got["a"]["payload"])
-    texts = [b.get("text", {}).get("text", "") for b in a["blocks"]]
-    intel = [t for t in texts if t.startswith("*Threat Intelligence Match:*")][0]
-    assert "`45.1.1.1` - VT: 30/90 (A, B)" in intel and "`x.top` - VT: N/A" in intel and "ok.top" not in intel
-    assert any(t == "*MITRE Tactic:*\nImpact" for t in texts)
-    assert any(t == "*Raw Log Evidence:*\n```" + "r" * 200 + "...```" for t in texts)
-    assert a["attachments"][0]["color"] == got["a"]["color"] == "#FF0000"
-    b = json.loads(got["b"]["payload"])
-    assert not any(b2.get("text", {}).get("text", "").startswith("*MITRE") for b2 in b["blocks"])
+def test_chat_messages_hold_the_facts(spark):
+    got = {r["alert_id"]: r for r in T.notification_payloads(_rows(spark), indicators_shown=1).collect()}
+    a, b = (json.loads(got[k]["payload"])["attachments"][0] for k in "ab")
+    assert a["title"] == "Beacon (critical, 91.5 points)" and a["text"] == "escalate"
+    facts = {f["title"]: f["value"] for f in a["fields"]}
+    assert facts["known bad"] == "45.1.1.1 and 1 more" and facts["tactic"] == "Impact"
+    assert a["footer"] == "r" * 160 and a["color"] == got["a"]["color"] != got["b"]["color"]
+    assert not {"tactic", "known bad"} & {f["title"] for f in b["fields"]}
     assert got["b"]["malicious_iocs"] == 0 and got["a"]["malicious_iocs"] == 2
 
 
