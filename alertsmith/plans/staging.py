@@ -32,15 +32,37 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH, "1000")
 
 
+def _new_folder(spark: SparkSession, label: str) -> str:
+    return f"{shared_dir(spark).rstrip('/')}/stages/{label}-{uuid.uuid4().hex}"
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
+    small_batches(spark)
+    with short_lived_shuffles(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` into a new folder of the shared storage and return it read back.
 
     Later steps start from these files, so a lost executor costs one step and
     not the whole job. The table stays for the readers of the result.
     """
+    return _written(df, _new_folder(df.sparkSession, label))
+
+
+@contextlib.contextmanager
+def briefly_stored(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``stored`` for a table that nothing reads after the ``with`` block, which removes its folder again.
+
+    What the block makes from the table must be written before it ends.
+    """
     spark = df.sparkSession
-    path = f"{shared_dir(spark).rstrip('/')}/stages/{label}-{uuid.uuid4().hex}"
-    small_batches(spark)
-    with short_lived_shuffles(spark):
-        df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = _new_folder(spark, label)
+    try:
+        yield _written(df, folder)
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
