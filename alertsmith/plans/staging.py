@@ -40,7 +40,7 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     small_batches(spark)
     with short_lived_shuffles(spark):
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
