@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertsmith.llm.word_hashes import FIRST_FACTOR, SECOND_FACTOR, run_hashes, sliding_least, word_hashes
-from alertsmith.plans.staging import stored
+from alertsmith.plans.staging import briefly_stored, stored
 
 ANCHOR_WORDS = 6
 _POSITIONS = 1 << 32
@@ -40,23 +40,30 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     return sliding_least(run_hashes(words, short), window - short + 1).view(np.int64)
 
 
-def _repeated_anchors(rows: DataFrame, window: int) -> DataFrame:
-    """For each text that shares anchors with a different text: ``doc_id``, ``copy_key`` and those ``anchors``."""
+def _anchor_table(rows: DataFrame, window: int) -> DataFrame:
+    """``doc_id``, ``copy_key`` and ``anchor`` for the distinct anchors of each text."""
 
     @F.pandas_udf("array<bigint>")
     def anchors(texts: pd.Series) -> pd.Series:
         return pd.Series([np.unique(_anchors(word_hashes(t), window)) for t in texts], dtype=object)
 
-    each = stored(rows.select("doc_id", "copy_key", F.explode(anchors("text")).alias("anchor")), "anchors")
+    return rows.select("doc_id", "copy_key", F.explode(anchors("text")).alias("anchor"))
+
+
+def _repeated_anchors(each: DataFrame) -> DataFrame:
+    """For each text that shares anchors with a different text: ``doc_id``, ``copy_key`` and those ``anchors``."""
     shared = (each.groupBy("anchor").agg(F.min("copy_key").alias("a"), F.max("copy_key").alias("b"))
               .where("a < b").select("anchor"))
     return each.join(shared, "anchor").groupBy("doc_id", "copy_key").agg(F.collect_set("anchor").alias("anchors"))
 
 
 def _edges(rows: DataFrame, window: int) -> DataFrame:
-    """The runs of words that may repeat: their 128-bit key, their place, and the words before and after."""
+    """The runs of words that may repeat: their 128-bit key, their place, and ``around``.
+
+    That holds half a hash of the word after the run in its upper half and of the word before it in its lower half.
+    """
 
-    names = ("doc_id", "copy_key", "at", "key_a", "key_b", "before", "after")
+    names = ("doc_id", "variant", "at", "key_a", "key_b", "around")
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
@@ -64,12 +71,12 @@ def _edges(rows: DataFrame, window: int) -> DataFrame:
             for row in batch.itertuples(index=False):
                 words = word_hashes(row.text)
                 at = np.flatnonzero(np.isin(_anchors(words, window), row.anchors))
-                around = np.zeros(len(words) + 2, np.int32)
-                around[1:-1] = (words >> np.uint64(32)).astype(np.uint32).view(np.int32) | 1
-                held.append((np.full(len(at), row.doc_id), np.full(len(at), row.copy_key), at,
+                marks = np.zeros(len(words) + 2, np.uint64)
+                marks[1:-1] = words >> np.uint64(32) | np.uint64(1)
+                held.append((np.full(len(at), row.doc_id), np.full(len(at), row.variant), at,
                              run_hashes(words, window, FIRST_FACTOR).view(np.int64)[at],
                              run_hashes(words, window, SECOND_FACTOR).view(np.int64)[at],
-                             around[at], around[at + window + 1]))
+                             (marks[at + window + 1] << np.uint64(32) | marks[at]).view(np.int64)))
                 size += len(at)
                 if size >= _BATCH_ROWS:
                     yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))))
@@ -78,7 +85,7 @@ def _edges(rows: DataFrame, window: int) -> DataFrame:
             yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held)))))
 
     return rows.mapInPandas(
-        runs, "doc_id long, copy_key long, at long, key_a long, key_b long, before int, after int")
+        runs, "doc_id long, variant long, at long, key_a long, key_b long, around long")
 
 
 def _paths(edges: DataFrame) -> DataFrame:
@@ -86,7 +93,9 @@ def _paths(edges: DataFrame) -> DataFrame:
     place = F.col("doc_id").cast("decimal(38,0)") * F.lit(_POSITIONS).cast("decimal(10,0)") + F.col("at")
     graph = edges.groupBy("key_a", "key_b").agg(
         F.min(place.cast("decimal(38,0)")).alias("place"), F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
-        (F.min("after") == F.max("after")).alias("one_after"), (F.min("before") == F.max("before")).alias("one_before"))
+        F.bit_and("around").bitwiseXOR(F.bit_or("around")).alias("differ"))
+    graph = graph.withColumn("one_after", F.shiftrightunsigned("differ", 32) == 0).withColumn(
+        "one_before", F.shiftleft("differ", 32) == 0).drop("differ")
     graph = graph.where("source < last").withColumn(
         "at", (F.col("place") - F.col("source").cast("decimal(38,0)") * F.lit(_POSITIONS).cast("decimal(10,0)")).cast("long"))
     along = Window.partitionBy("source").orderBy("at")
@@ -124,15 +133,18 @@ def drop_repeated_spans(docs: DataFrame, window: int = 13, id_col: str = "doc_id
     texts = rows.select("doc_id", "copy_key", F.unhex(F.md5("text")).alias("digest"))
     firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first"))
     texts = stored(texts.join(firsts, "digest").select("doc_id", "copy_key", "first").distinct(), "texts")
-    found = stored(_repeated_anchors(rows, window)
-                   .join(texts.where("doc_id = first").drop("first"), ["doc_id", "copy_key"]), "repeated-anchors")
-    edges = stored(_edges(rows.join(found, ["doc_id", "copy_key"]), window), "edges")
-    paths = _paths(edges)
-    spans = (edges.select("key_a", "key_b", "doc_id", "copy_key", "at").join(paths, ["key_a", "key_b"])
-             .where("doc_id > source").select("doc_id", "copy_key", "at", "edges"))
-    copies = texts.where("doc_id > first").select("doc_id", "copy_key", F.lit(0).cast("long"), F.lit(0).cast("long"))
-    spans = stored(spans.union(copies).groupBy("doc_id", "copy_key").agg(
-        F.collect_set(F.struct("at", "edges")).alias("spans")), "spans")
+    # Edges name their text by its id; only where texts share one do they also carry its hash, which hardly compresses.
+    alone = texts.groupBy("doc_id").agg((F.min("copy_key") == F.max("copy_key")).alias("alone"))
+    texts = texts.join(alone, "doc_id").withColumn("variant", F.when(F.col("alone"), 0).otherwise(F.col("copy_key"))).drop("alone")
+    with briefly_stored(_anchor_table(rows, window), "anchors") as each:
+        found = stored(_repeated_anchors(each).join(
+            texts.where("doc_id = first").drop("first"), ["doc_id", "copy_key"]), "repeated-anchors")
+    copies = texts.where("doc_id > first").select("doc_id", "variant", F.lit(0).cast("long"), F.lit(0).cast("long"))
+    with briefly_stored(_edges(rows.join(found, ["doc_id", "copy_key"]), window), "edges") as edges:
+        spans = (edges.select("key_a", "key_b", "doc_id", "variant", "at").join(_paths(edges), ["key_a", "key_b"])
+                 .where("doc_id > source").select("doc_id", "variant", "at", "edges"))
+        spans = spans.union(copies).groupBy("doc_id", "variant").agg(F.collect_set(F.struct("at", "edges")).alias("spans"))
+        spans = stored(spans.join(texts, ["doc_id", "variant"]).select("doc_id", "copy_key", "spans"), "spans")
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cleaned(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
