@@ -117,10 +117,14 @@ def learn_prototypes(labelled: DataFrame, per_language: int = 2000, id_col: str
     At most ``per_language`` texts of each language are read, those with the
     smallest hashes of their ids. Rows with a null text or language teach nothing.
     """
+    known = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+             .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")))
+    # Hashes spread evenly, so those below this share of their range hold the smallest ones and are twice as many as needed.
+    share = (F.xxhash64("id") / F.lit(2.0 ** 64)) + 0.5
+    near = (known.join(F.broadcast(known.groupBy("lang").count()), "lang")
+            .where(share * F.col("count") <= 2 * per_language))
     ranked = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-              .where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-              .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= per_language)
+    chosen = (near.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= per_language)
               .select("id").distinct())
     texts = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
              .where("lang is not null and text is not null").join(F.broadcast(chosen), "id").select("lang", "text"))
