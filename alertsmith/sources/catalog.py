@@ -11,7 +11,7 @@ def read_attack_catalog(techniques: DataFrame, links: DataFrame) -> DataFrame:
     against the catalog: ``in_catalog``, and the technique's tactic and severity."""
     cat = techniques.select("technique_id", "tactic", "severity", F.lit(True).alias("in_catalog"))
     return (links.select("link_kind", "link_key", "technique_id").distinct()
-            .join(F.broadcast(cat), "technique_id", "left")
+            .join(cat, "technique_id", "left")
             .select("link_kind", "link_key", "technique_id",
                     F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"), "tactic", "severity"))
 
@@ -20,7 +20,7 @@ def technique_tactics(techniques: DataFrame, links: DataFrame) -> DataFrame:
     """Tactic of every technique id the links name, or 'Unknown' when the id
     is not in the catalog."""
     return (links.select("technique_id").distinct()
-            .join(F.broadcast(techniques.select("technique_id", "tactic")), "technique_id", "left")
+            .join(techniques.select("technique_id", "tactic"), "technique_id", "left")
             .select("technique_id", F.coalesce("tactic", F.lit("Unknown")).alias("tactic")))
 
 
