@@ -1,16 +1,13 @@
 """SSH brute-force counts per source in hourly event-time windows over the log stream.
 
-Two chained streaming queries, each restartable from its own checkpoint:
-
-1. the denied SSH rows, with repeated log_ids dropped by a stateful
-   ``dropDuplicatesWithinWatermark`` under a four-day watermark, are appended
-   to a Parquet file sink (exactly-once through the sink's log);
-2. that sink is read as a stream and counted per (src_ip, hour) in update
-   mode; each micro-batch's updated counts are published once per batch id.
-
-The final count of a window is its row from the latest batch that updated it.
-State stays bounded: the watermark evicts copies and windows older than the
-allowed lateness.
+Each micro-batch's log rows are published once per batch id, so a restart
+neither loses nor repeats rows. Copies are then resolved and windows counted
+over all published rows. A row counts however late it comes, a time far in the
+future has no effect on other rows, and the counts are the same for any split
+into micro-batches.
+
+All cells are kept, as a copy that comes later may have been received earlier
+and then takes the place of the one known so far.
 """
 
 from __future__ import annotations
@@ -24,14 +21,15 @@ from alertsmith import config
 from alertsmith.operators.detection import brute_force_rows
 from alertsmith.plans import sinks
 from alertsmith.sources.logs import bind_logs
-from alertsmith.sources.tables import table_stream
+from alertsmith.sources.tables import NETLOGS, table_stream
 
-LATENESS = "4 days"
-WINDOW = "1 hour"
 
-
-def _checkpointed(writer, checkpoint: str):
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _first_received(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Of each log_id in ``ids`` the row received first; among equals the one with the smallest cells in table order."""
+    cells = [c for c in NETLOGS.names if c not in ("log_id", "received_at")]
+    return (rows.join(ids, "log_id", "left_semi").groupBy("log_id")
+            .agg(F.min(F.struct("received_at", *[F.coalesce(c, F.lit("")).alias(c) for c in cells])).alias("first"))
+            .select("log_id", "first.*"))
 
 
 def streaming_log_detection(spark: SparkSession, tables_dir: str, source: str | None = None,
@@ -39,38 +37,22 @@ def streaming_log_detection(spark: SparkSession, tables_dir: str, source: str |
                             min_attempts: int | None = None) -> DataFrame:
     threshold = rules.brute_force_min_attempts if min_attempts is None else min_attempts
     root = os.path.join(sinks.dataset_folder(spark, tables_dir), "streams", "log_detection")
-    denied_path = os.path.join(root, "denied")
-    counts_root = os.path.join(root, "counts")
-
-    logs = table_stream(spark, tables_dir, "netlogs", source)
-    denied = (bind_logs(logs).filter(brute_force_rows(rules) & F.col("event_time").isNotNull())
-              .select("log_id", "src_ip", "event_time")
-              .withWatermark("event_time", LATENESS)
-              .dropDuplicatesWithinWatermark(["log_id"]))
-    q1 = _checkpointed(denied.writeStream.format("parquet").option("path", denied_path).outputMode("append"),
-                       os.path.join(root, "checkpoint-denied"))
-    q1.awaitTermination()
-
-    rows = spark.readStream.schema("log_id bigint, src_ip string, event_time timestamp").parquet(denied_path)
-    counts = (rows.withWatermark("event_time", LATENESS)
-              .groupBy(F.window("event_time", WINDOW).alias("w"), "src_ip")
-              .agg(F.count(F.lit(1)).alias("attempts"), F.max("log_id").alias("last_log_id"))
-              .select("src_ip", F.col("w.start").alias("window_start"), "attempts", "last_log_id"))
+    received = os.path.join(root, "received")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.publish_once(spark, os.path.join(counts_root, f"batch={batch_id:010d}"),
-                           lambda p: batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(p))
-
-    q2 = _checkpointed(counts.writeStream.outputMode("update").foreachBatch(per_batch),
-                       os.path.join(root, "checkpoint-counts"))
-    q2.awaitTermination()
-
-    paths = sinks.published(spark, counts_root)
-    schema = "src_ip string, window_start timestamp, attempts bigint, last_log_id bigint, batch_id bigint"
-    if not paths:
-        return spark.createDataFrame([], schema).drop("batch_id")
-    updates = spark.read.schema(schema).parquet(*paths)
-    latest = (updates.groupBy("src_ip", "window_start")
-              .agg(F.max_by(F.struct("attempts", "last_log_id"), "batch_id").alias("c")))
-    return (latest.select("src_ip", "window_start", "c.attempts", "c.last_log_id")
+        sinks.publish_once(spark, os.path.join(received, f"batch={batch_id:010d}"),
+                           lambda p: batch.write.option("compression", "zstd").parquet(p))
+
+    query = (table_stream(spark, tables_dir, "netlogs", source).writeStream.foreachBatch(per_batch)
+             .option("checkpointLocation", os.path.join(root, "checkpoint-received"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+    paths = sinks.published(spark, received)
+    rows = spark.read.schema(NETLOGS).parquet(*paths) if paths else spark.createDataFrame([], NETLOGS)
+    attempt = brute_force_rows(rules) & F.col("event_time").isNotNull()
+    ids = bind_logs(rows).filter(attempt).select("log_id").distinct()
+    return (bind_logs(_first_received(rows, ids)).filter(attempt)
+            .groupBy("src_ip", F.date_trunc("hour", "event_time").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("attempts"), F.max("log_id").alias("last_log_id"))
             .filter(F.col("attempts") >= threshold))

@@ -82,3 +82,23 @@ def test_log_stream_counts_hourly_windows_with_late_rows_and_copies(spark, scrat
     got = sorted(tuple(r) for r in streaming_log_detection(spark, tables, source=landing).collect())
     assert got == [("45.1.1.1", dt.datetime(2026, 3, 2, 10), 26, 200),
                    ("45.2.2.2", dt.datetime(2026, 3, 5, 10), 20, 119)]
+
+
+def test_log_stream_counts_every_row_however_late_and_first_copies_only(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+
+    def denied(log_id, timestamp, **cells):
+        return dict(log_id=log_id, timestamp=timestamp, src_ip="45.1.1.1", dst_port="22", **{"action": "deny"} | cells)
+
+    early = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # made-up rows: one far in the future, one two months late, and copies that differ in their action
+    files = [[denied(1, "2026-03-02T10:05:00Z"), denied(2, "2999-01-01T00:00:00Z"), denied(3, "2026-03-02T10:07:00Z")],
+             [denied(4, "2026-03-02T10:06:00Z"), denied(5, "2026-03-02T10:08:00Z", action="allow", received_at=early)],
+             [denied(6, "2026-01-01T00:00:00Z"), denied(5, "2026-03-02T10:08:00Z", received_at=early + dt.timedelta(days=1)),
+              denied(3, "2026-03-02T10:07:00Z", action="allow", received_at=early - dt.timedelta(days=1))],
+             [denied(7, "2026-03-02T10:59:59Z"), denied(1, "2026-03-02T10:05:00Z")]]
+    for i, rows in enumerate(files):
+        _land(log_rows(spark, rows), landing, f"f{i}")
+    got = streaming_log_detection(spark, os.path.join(scratch, "tables"), source=landing, min_attempts=1)
+    assert sorted(tuple(r)[1:] for r in got.collect()) == [
+        (dt.datetime(2026, 1, 1), 1, 6), (dt.datetime(2026, 3, 2, 10), 3, 7), (dt.datetime(2999, 1, 1), 1, 2)]
