@@ -29,7 +29,9 @@ from alertsmith.llm.word_cache import WordCache
 from alertsmith.plans.staging import small_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_BYTES = 64
+LEAF_BYTES = 4
+# Parts of words up to this length repeat often enough to be remembered.
+_COMMON_BYTES = 16
 
 
 class BytePairs:
@@ -42,11 +44,15 @@ class BytePairs:
         self._leaf_bytes = leaf_bytes
         self._pattern = regex.compile(SPLIT_PATTERN)
         self._words = WordCache(self._packed)
+        self._fit = lru_cache(maxsize=1 << 17)(self._fits)
+        self._known_part = lru_cache(maxsize=1 << 17)(self.encode_piece)
 
-    def _fit(self, a: int, b: int) -> bool:
+    def _fits(self, a: int, b: int) -> bool:
         return self._short(self.tokens[a] + self.tokens[b]) == [a, b]
 
     def _join(self, left: list[int], right: list[int]) -> list[int]:
+        if self._fit(left[-1], right[0]):
+            return left + right
         reach = 1
         while True:
             i, j = max(0, len(left) - reach), min(len(right), reach)
@@ -60,7 +66,8 @@ class BytePairs:
         if len(piece) <= self._leaf_bytes:
             return self._short(piece)
         half = len(piece) // 2
-        return self._join(self.encode_piece(piece[:half]), self.encode_piece(piece[half:]))
+        part = self._known_part if half < _COMMON_BYTES else self.encode_piece
+        return self._join(part(piece[:half]), part(piece[half:]))
 
     def _pieces(self, text: str) -> list[int]:
         return [t for p in self._pattern.findall(text) for t in self.encode_piece(p.encode("utf-8", "replace"))]
@@ -83,7 +90,12 @@ class BytePairs:
             yield np.frombuffer(packed, "<i4")
 
     def decode(self, ids) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        """The bytes of a row of tokens, neighbours joined two by two until one part is left."""
+        parts = [self.tokens[i] for i in ids]
+        while len(parts) > 1:
+            last = parts[-1:] if len(parts) % 2 else []
+            parts = [a + b for a, b in zip(parts[::2], parts[1::2])] + last
+        return parts[0] if parts else b""
 
 
 @lru_cache(maxsize=2)
