@@ -22,7 +22,7 @@ from alertsmith.llm.word_hashes import mixed, run_hashes, sliding_least
 from alertsmith.plans.staging import stored
 
 GRAM = 24
-WINDOW = 64
+WINDOW = 16
 _BLOCK = 1 << 20
 
 
