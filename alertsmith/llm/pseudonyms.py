@@ -30,7 +30,8 @@ ANY = "|".join((_MAIL, _DATE, _HOST, _SOCIAL, _CARD, _PHONE))
 
 # Dates from 1900 to 2099: 73,049 days, as 17 times 4,297.
 _DAY_PARTS = (17, 4297)
-_DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy"}
+_DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd", r"^\d\d\.": "dd.MM.yyyy",
+                 r"^(?:1[3-9]|[23]\d)/": "dd/MM/yyyy", r"^\d\d/": "MM/dd/yyyy"}
 
 
 def session_key(spark: SparkSession) -> str:
@@ -185,8 +186,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
     Replaced are card numbers, North American phone
     numbers, US social security numbers, IPv4 addresses, dates from 1900 to 2099
-    (with slashes and the year last: month first), and the names in e-mail
-    addresses. All else in the text stays as it is. A null text stays null with
+    (with slashes and the year last: month first, or day first if there is no
+    such month), and the names in e-mail addresses. All else in the text stays as it is. A null text stays null with
     0 replaced. Other columns stay, but for one called ``n_replaced``.
     """
     own = [c for c in docs.columns if c != "n_replaced"]
