@@ -39,6 +39,9 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
 ]
 
+# Key phrases that name a licence without the rest of the notice, and their labels when they stand alone.
+NAMES = {"apache license": "apache", "mit license": "mit", "mozilla public license": "mpl"}
+
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -52,14 +55,14 @@ def rare_word_index(notices=NOTICES, rare_words: int = 4) -> list[dict]:
         ranked = sorted({w: i for i, w in reversed(list(enumerate(words)))}.items(), key=lambda x: (spread[x[0]], x[1]))
         rare = [(w, at, math.log(1 + len(notices) / spread[w])) for w, at in ranked[:rare_words]]
         key = phrase.split()
-        index.append({"label": label, "rare": rare, "key": key,
+        index.append({"label": label, "name": NAMES.get(phrase), "rare": rare, "key": key,
                       "key_at": next(i for i in range(len(words)) if words[i:i + len(key)] == key)})
     return index
 
 
 def _notice_column(index: list[dict]) -> Column:
     return F.array(*(F.struct(
-        F.lit(n["label"]).alias("label"), F.lit(n["key"]).alias("key"), F.lit(n["key_at"]).alias("key_at"),
+        F.lit(n["label"]).alias("label"), F.lit(n["name"]).cast("string").alias("name"), F.lit(n["key"]).alias("key"), F.lit(n["key_at"]).alias("key_at"),
         F.array(*(F.struct(F.lit(w).alias("word"), F.lit(at).alias("at"), F.lit(weight).alias("weight"))
                   for w, at, weight in n["rare"])).alias("rare")) for n in index))
 
@@ -100,10 +103,12 @@ def _notices_found(words: Column, index: list[dict], least: float) -> Column:
         def weight(of: Column) -> Column:
             return F.aggregate(of, F.lit(0.0), lambda total, r: total + r["weight"])
 
-        return F.struct(notice["label"].alias("label"), F.when(
+        return F.struct(notice["label"].alias("label"), notice["name"].alias("name"), F.when(
             _stands_at(words, start + notice["key_at"], notice["key"]), weight(shared) / weight(notice["rare"])).alias("score"))
 
-    return F.filter(F.transform(votes, judged), lambda found: found["score"] >= least)
+    found = F.filter(F.transform(votes, judged), lambda f: (f["score"] >= least) | f["score"].isNotNull() & f["name"].isNotNull())
+    return F.transform(found, lambda f: F.struct(
+        F.when(f["score"] >= least, f["label"]).otherwise(f["name"]).alias("label"), f["score"].alias("score")))
 
 
 def scan_licences(docs: DataFrame, least_score: float = 0.6, text_col: str = "text") -> DataFrame:
@@ -114,7 +119,9 @@ def scan_licences(docs: DataFrame, least_score: float = 0.6, text_col: str = "te
     ``last_word``, the least and greatest word number at which one starts;
     ``base_labels`` and ``labels``, without and with those of the notices,
     sorted and joined by commas; ``score``, 1 for a fixed phrase, else the
-    weight share of the best notice, 0 without one. A null text counts as empty.
+    weight share of the best notice, 0 without one. A notice counts from
+    ``least_score`` on; below it, a licence's bare name still gives the label in
+    ``NAMES``. A null text counts as empty.
     """
     index = rare_word_index()
     added = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
