@@ -31,9 +31,21 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    first = simhash_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "leftsemi").select(*docs.columns)
+    """Of each group of near copies, keep one row: that with the smallest id, rows without an id last.
+
+    Rows are told apart by their id and text, so rows that share an id, or have
+    none, are grouped by their texts like all others. Of equal rows one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64(F.coalesce("text", F.lit(""))).alias("text"))
+    keyed = docs.withColumn("__row", key)
+    first = stored(simhash_groups(keyed, id_col="__row").where("doc_id = component_id")
+                   .groupBy(F.col("doc_id").alias("__row")).agg(F.count("*").alias("__copies")), "representatives")
+    kept = keyed.join(first.where("__copies = 1"), "__row", "leftsemi")
+    repeated = first.where("__copies > 1")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, "__row", "leftsemi").dropDuplicates(["__row"]))
+    return kept.select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
