@@ -29,9 +29,9 @@ URL_HOST = r"(?U)https?://([^/:\s\x{1c}-\x{1f}]+)"
 # DNS labels (1-63 letters, digits, inner hyphens) divided by dots, the last one
 # a listed suffix. After the first label, the name is taken one character at a
 # time, and what no name may hold is ruled out by looking back, so names of any
-# number of labels match without recursion.
-_NO_NAME = r"\.\.|\.-|-\.|[a-z0-9-]{64}"
-DOMAIN = (rf"(?iu){START}[a-z0-9](?:[a-z0-9-]{{0,61}}[a-z0-9])?\.(?:[a-z0-9.-](?<!{_NO_NAME}))+"
+# number of labels match without recursion. Each look-behind has one length:
+# with several, every character is tried against all lengths in between.
+DOMAIN = (rf"(?iu){START}[a-z0-9](?:[a-z0-9-]{{0,61}}[a-z0-9])?\.(?:[a-z0-9.-](?<!\.\.|\.-|-\.)(?<![a-z0-9-]{{64}}))+"
           rf"(?<=\.(?:{'|'.join(config.DOMAIN_SUFFIXES)})){END}")
 
 SHA256 = rf"{START}[0-9a-fA-F]{{64}}{END}"

@@ -23,12 +23,12 @@ ALERT_TIME_FORMATS = (
     ("MMM d yyyy H:m:s", True),                 # English month abbreviation
 )
 
-# Log timestamps: ISO with Z or an offset, or ISO / dashed without zone (UTC).
+# Log timestamps: ISO with Z or an offset and perhaps a fraction, or to the second without zone (UTC).
 LOG_TIME_FORMATS = (
     ("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX", False),
     ("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XX", False),
-    ("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]", True),
-    ("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]", True),
+    ("yyyy-MM-dd'T'HH:mm:ss", True),
+    ("yyyy-MM-dd HH:mm:ss", True),
 )
 
 

@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from alertsmith.functions.json_text import is_json_object
+from alertsmith.functions.json_text import json_object, numbers_as_text
 
 # Fields of an alert record, all read as text (numbers and booleans keep their JSON text).
 ALERT_FIELDS = ("alert_id", "timestamp", "alert_name", "alert_type", "source", "severity_hint",
                 "raw_log", "src_ip", "dst_ip", "user", "mitre_tactic")
-ALERT_BODY = T.StructType([T.StructField(f, T.StringType()) for f in ALERT_FIELDS])
 
 REQUIRED_FIELDS = ("alert_id", "timestamp", "alert_name", "raw_log")
 
 
+def alert_fields(body: Column) -> Column:
+    """The named fields of a JSON object as texts, numbers as they are written; null for anything else."""
+    return json_object(numbers_as_text(body, ALERT_FIELDS), ",".join(f"`{f}`:string" for f in ALERT_FIELDS))
+
+
 def read_alerts(raw_alerts: DataFrame) -> DataFrame:
     """One row per landed record: ``is_object`` and the named fields (null when
     the key is absent or JSON null, and for bodies that are not JSON objects)."""
-    parsed = raw_alerts.select(
-        "record_id", "file_name", "body",
-        is_json_object(F.col("body")).alias("is_object"),
-        F.from_json("body", ALERT_BODY).alias("j"),
-    )
-    return parsed.select(
-        "record_id", "file_name", "is_object",
-        *[F.when(F.col("is_object"), F.col(f"j.{f}")).alias(f) for f in ALERT_FIELDS],
-        "body",
-    )
+    parsed = raw_alerts.select("record_id", "file_name", "body", alert_fields(F.col("body")).alias("j"))
+    return parsed.select("record_id", "file_name", F.col("j").isNotNull().alias("is_object"),
+                         *[F.col(f"j.{f}").alias(f) for f in ALERT_FIELDS], "body")
 
 
 # DuckDB statement of the parsed records over a view ``raw_alerts``, for tests.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from alertsmith.functions.json_text import is_json_object
+from alertsmith.functions.json_text import json_object
 
 _S = T.StringType()
 
@@ -72,17 +72,13 @@ def parse_incidents(files: DataFrame) -> DataFrame:
     """``file_path``, ``corrupt``, the parsed document ``doc`` (null when corrupt)
     and the original ``content``. A file is corrupt unless it is a JSON object
     holding a string incident_id; empty and truncated files are corrupt."""
-    parsed = files.select(
-        "file_path", "content",
-        is_json_object(F.col("content")).alias("is_object"),
-        F.from_json("content", INCIDENT_DOC).alias("doc"),
-    )
-    string_id = F.to_json(F.try_variant_get(F.try_parse_json("content"), "$.incident_id", "variant")).startswith('"')
-    corrupt = ~F.coalesce(F.col("is_object") & F.col("doc.incident_id").isNotNull() & string_id,
-                          F.lit(False))
+    fields = INCIDENT_DOC.simpleString()[len("struct<"):-1].replace("incident_id:string", "incident_id:variant", 1)
+    parsed = files.select("file_path", "content", json_object(F.col("content"), fields).alias("doc"))
+    named = F.coalesce(F.schema_of_variant("doc.incident_id") == "STRING", F.lit(False))
     return parsed.select(
-        "file_path", "content", corrupt.alias("corrupt"),
-        F.when(~corrupt, F.col("doc")).alias("doc"),
+        "file_path", "content", (~named).alias("corrupt"),
+        F.when(named, F.struct(F.col("doc.incident_id").cast("string").alias("incident_id"),
+                               *[F.col(f"doc.{f}") for f in INCIDENT_DOC.names[1:]])).alias("doc"),
     )
 
 

@@ -29,6 +29,13 @@ def test_one_alert_without_optional_fields_is_normalised(spark):
     assert (r["alert_name"], r["src_ip"], r["user"], r["mitre_tactic"]) == ("Name", "203.0.113.10", None, None)
 
 
+def test_numbers_keep_their_text(spark):
+    bodies = ['{"alert_id": 1.10, "timestamp": 1e3, "alert_name": -0, "raw_log": "say \\"user\\": 2.50", "user": true, "source": null}']
+    r = read_alerts(alert_records(spark, bodies)).first()
+    assert (r["alert_id"], r["timestamp"], r["alert_name"], r["raw_log"], r["user"], r["source"]) == (
+        "1.10", "1e3", "-0", 'say "user": 2.50', "true", None)
+
+
 def test_normalisation_rules(spark):
     bodies = [_rec("a", alert_type=" RANSOMWARE ", source=" EDR\t", severity_hint="High", user="  ",
                    dst_ip="::1", src_ip="1.2.3.4"),

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,8 @@ from alertsmith import jobs
 from alertsmith.functions.json_text import is_json_object
 from alertsmith.functions.patterns import DOMAIN
 from alertsmith.operators import detection
+from alertsmith.sources.logs import bind_logs
+from tests.util import log_rows
 
 TABLES = ("raw_alerts", "intel_feed", "attack_techniques", "attack_links", "incident_files", "netlogs", "intel_responses", "intel_cache")
 
@@ -33,7 +36,8 @@ def test_new_alerts_reach_every_output(spark, scratch, data_dir):
 
 def test_only_whole_standard_objects_are_json_objects(spark):
     texts = {'{"a": 1.10}': True, " {} \n": True, "{'a': 1}": False, '{"a": 1} x': False, '{"a": 1} {"b": 2}': False, "": False,
-             '{"a": 1},{"b": 2}': False, '{"a": "x\ty"}': False, "[1]": False, "5": False, "null": False, '{"a": {"b": [1, {}]}}': True}
+             '{"a": 1},{"b": 2}': False, '{"a": "x\ty"}': False, "[1]": False, "5": False, "null": False, '{"a": {"b": [1, {}]}}': True,
+             '{"a":1}] x }': False, '{"a": NaN}': False, '{"a": 01}': False}
     rows = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
     got = {r["t"]: r["ok"] for r in rows.select("t", is_json_object(F.col("t")).alias("ok")).collect()}
     assert got == texts | {None: False}
@@ -47,10 +51,13 @@ def test_domain_names_of_any_length_match_whole(spark):
 
 
 def test_lateral_hits_count_log_rows(spark):
-    rows = [(i, f"10.0.0.{9 + i % 6}") for i in range(18)]
-    logs = spark.createDataFrame(rows, "log_id long, dst_ip string").selectExpr(
-        "log_id", "timestamp'2026-03-01 00:00:00' as received_at", "timestamp'2026-03-01 00:00:00' as event_time", "'10.0.0.1' as src_ip",
-        "dst_ip", "'allow' as action", "5L as bytes", "'tcp' as protocol", "'' as url", "'' as attachment", "'1' as src_port",
-        "'3389' as dst_port", "'net' as event_type")
-    found = detection.detect_all(logs).where("rule = 'lateral_movement'").collect()
+    logs = log_rows(spark, [dict(src_ip="10.0.0.1", dst_ip=f"10.0.0.{9 + i % 6}", action="allow", dst_port="3389") for i in range(18)])
+    found = detection.detect_all(bind_logs(logs)).where("rule = 'lateral_movement'").collect()
     assert [r["hits"] for r in found] == [18]
+
+
+def test_long_texts_are_searched_for_domains_quickly(spark):
+    texts = spark.range(4).selectExpr("concat(repeat('user admin-7 opened report_2026 from the office; ', 3600), id, '.example.com') as t")
+    began = time.monotonic()
+    rows = texts.select(F.regexp_extract_all("t", F.lit(DOMAIN), 0).alias("d")).collect()
+    assert [r["d"] for r in rows] == [[f"{i}.example.com"] for i in range(4)] and time.monotonic() - began < 20

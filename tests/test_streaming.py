@@ -44,7 +44,7 @@ def test_alert_dedup_remembers_ids_across_batches_and_restarts(spark, scratch):
     assert got1 == [("A", 0), ("B", 1), ("C", 5)]
     _land(recs.filter("record_id >= 7"), landing, "f3")
     got2 = sorted(tuple(r) for r in streaming_alert_dedup(spark, tables, source=landing).collect())
-    batch = cleaning.dedup_alerts(cleaning.claim_alert_ids(read_alerts(recs)))
+    batch = cleaning.dedup_alerts(read_alerts(recs))
     assert got2 == sorted(tuple(r) for r in batch.collect()) == [("A", 0), ("B", 1), ("C", 5), ("D", 8)]
 
 
