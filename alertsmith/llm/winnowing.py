@@ -14,12 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertsmith.llm.word_hashes import mixed, run_hashes, sliding_least
-from alertsmith.plans.staging import stored
+from alertsmith.plans.staging import small_batches
 
 GRAM = 24
 WINDOW = 16
@@ -78,6 +77,14 @@ def _compared(doc_id: int, text: str, mark: tuple, other: str, other_mark: tuple
             written(*edited_mark), likeness(mark[0], edited_mark[0]), likeness(mark[0], other_mark[0]))
 
 
+def _range_of(doc_id: Column, starts: list[int]) -> Column:
+    """The number of the range that an id lies in, found by halving; ``starts`` are the greatest ids of the ranges, falling."""
+    known = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(starts).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.coalesce(F.get(known, at + step - 1) >= doc_id, F.lit(False)), at + step).otherwise(at)) - 1
+
+
 def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprints of every text and of an edited version of it, and how much alike they are.
 
@@ -88,46 +95,40 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     each other in the order of their texts. Rows without a doc_id are left out.
     A single document is its own next one; an empty table gives an empty result.
 
-    Documents are sorted over many tasks. Each task compares neighbours as it
-    reads them, and only the first and last document of each task are matched
-    with those of other tasks afterwards.
+    Ids are cut into ranges of about equally many documents, one per task. The
+    first document of a range also goes to the end of the range before, so every
+    task meets the neighbours of all its documents and texts travel once.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).where("doc_id is not null")
-    order, placed = [F.desc("doc_id"), F.asc("text")], [*_COLUMNS, "task", "edge", "text"]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = rows.agg(F.max("doc_id"), F.percentile_approx("doc_id", [i / tasks for i in range(1, tasks)] or [1.0], 10 * max(1000, tasks))).first()
+    starts = sorted({cuts[0], *(cuts[1] or [])}, reverse=True) if cuts[0] is not None else [0]
+    own = _range_of(F.col("doc_id"), starts)
+    both = F.array(F.struct(F.col("range"), F.lit(0).alias("after")),
+                   F.struct(F.pmod(F.col("range") - 1, F.lit(len(starts))).alias("range"), F.lit(1).alias("after")))
+    dealt = (rows.withColumn("range", own)
+             .select("doc_id", "text", F.explode(F.slice(both, F.lit(1), F.when(F.col("doc_id").isin(starts), 2).otherwise(1))).alias("to"))
+             .select("doc_id", "text", "to.range", "to.after")
+             .repartitionById(len(starts), "range").sortWithinPartitions("after", F.desc("doc_id"), "text"))
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, held, first = TaskContext.get().partitionId(), None, None
+        held, over = None, False
         for batch in batches:
             for at in range(0, len(batch), 500):
                 out = []
-                for doc_id, text in batch.iloc[at:at + 500].itertuples(index=False):
-                    mark = winnow(text)
-                    if held:
-                        out.append((*_compared(*held, text, mark), task, None, None))
-                    first, held = first or (doc_id, text), (doc_id, text, mark)
+                for doc_id, text, after in batch.iloc[at:at + 500].itertuples(index=False):
+                    if not over:
+                        mark = winnow(text)
+                        if held:
+                            out.append(_compared(*held, text, mark))
+                        held, over = (doc_id, text, mark), bool(after)
                 if out:
-                    yield pd.DataFrame(out, columns=placed, dtype=object)
-        if held:
-            blank = [None] * (len(_COLUMNS) - 1)
-            yield pd.DataFrame([(first[0], *blank, task, "first", first[1]), (held[0], *blank, task, "last", held[1])],
-                               columns=placed, dtype=object)
-
-    done = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                  .mapInPandas(neighbours, _SCHEMA + ", task int, edge string, text string"), "neighbours")
-    tasks = done.where("edge = 'first'").select("task").distinct()
-    following = F.coalesce(F.lead("task").over(Window.orderBy("task")), F.min("task").over(Window.partitionBy(F.lit(0))))
-    pairs = (tasks.withColumn("following", following)
-             .join(done.where("edge = 'last'").select("task", "doc_id", "text"), "task")
-             .join(done.where("edge = 'first'").select(F.col("task").alias("following"), F.col("text").alias("other")),
-                   "following").select("doc_id", "text", "other"))
-
-    def across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([_compared(r.doc_id, r.text, winnow(r.text), r.other, winnow(r.other))
-                                for r in batch.itertuples(index=False)], columns=_COLUMNS, dtype=object)
+                    yield pd.DataFrame(out, columns=_COLUMNS, dtype=object)
 
-    return done.where("edge is null").select(*_COLUMNS).union(pairs.mapInPandas(across, _SCHEMA))
+    small_batches(spark)
+    return dealt.select("doc_id", "text", "after").mapInPandas(neighbours, _SCHEMA)
 
 
 def document_fingerprints(spark, sf_dir: str) -> DataFrame:

@@ -46,3 +46,6 @@ def test_archives_return_what_was_written(spark):
         assert (row["record_type"], row["refers_to"]) == (("response", None) if of == page else ("revisit", of))
         assert of != page or bytes(row["payload"]) == payload
     assert web_archive.read_archives(index.where("page_id = 9"), folder).count() == 1
+    assert web_archive.read_archives(index, folder).rdd.getNumPartitions() > 1
+    none = web_archive.write_archives(rows.where("page_id = 0"), folder)
+    assert none.count() == 0 and web_archive.read_archives(none, folder).count() == 0
