@@ -29,7 +29,9 @@ from alertsmith.llm.word_cache import WordCache
 from alertsmith.plans.staging import small_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_BYTES = 4
+LEAF_BYTES = 8
+# Parts joined at each step of decoding.
+_FAN = 64
 # Parts of words up to this length repeat often enough to be remembered.
 _COMMON_BYTES = 16
 
@@ -90,11 +92,10 @@ class BytePairs:
             yield np.frombuffer(packed, "<i4")
 
     def decode(self, ids) -> bytes:
-        """The bytes of a row of tokens, neighbours joined two by two until one part is left."""
-        parts = [self.tokens[i] for i in ids]
+        """The bytes of a row of tokens, groups of neighbours joined until one part is left."""
+        parts = list(map(self.tokens.__getitem__, ids))
         while len(parts) > 1:
-            last = parts[-1:] if len(parts) % 2 else []
-            parts = [a + b for a, b in zip(parts[::2], parts[1::2])] + last
+            parts = [b"".join(parts[at:at + _FAN]) for at in range(0, len(parts), _FAN)]
         return parts[0] if parts else b""
 
 
@@ -105,11 +106,14 @@ def byte_pairs(path: str) -> BytePairs:
         return BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+                 decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text, for every row of ``docs``.
 
+    With ``decode`` there is also ``decoded``, the bytes that the ids stand for.
     ``ranks_path`` is a file that every worker can open. A null text counts as
-    empty and has no ids. Repeated rows give repeated results; other columns are ignored.
+    empty and has no ids. Repeated rows give repeated results; other columns are
+    ignored. An empty table gives an empty result.
     """
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,29 +121,22 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": pd.Series(
-                    list(coder.encode(part["text"])), index=part.index, dtype=object)})
+                ids = list(coder.encode(part["text"]))
+                out = {"doc_id": part["doc_id"], "ids": pd.Series(ids, index=part.index, dtype=object)}
+                if decode:
+                    out["decoded"] = pd.Series([coder.decode(i.tolist()) for i in ids], index=part.index, dtype=object)
+                yield pd.DataFrame(out)
 
     small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInPandas(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
-
-
-def decoded(ids, ranks_path: str):
-    """The bytes that a column of token ids stands for; null ids give null."""
-
-    @F.pandas_udf("binary")
-    def decode(column: pd.Series) -> pd.Series:
-        coder = byte_pairs(ranks_path)
-        return pd.Series([None if x is None else coder.decode(x.tolist()) for x in column], dtype=object)
-
-    return decode(ids)
+    kind = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    return rows.mapInPandas(encoded, kind + (", decoded binary" if decode else ""))
 
 
 def encoding_round_trip(spark, sf_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ids = encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), path)
+    ids = encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), path, decode=True)
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(decoded("ids", path), 256).alias("decoded_sha256"))
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
