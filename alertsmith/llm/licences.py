@@ -22,26 +22,51 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Licence notices: label, wording, and the phrase that must be present.
+# Licence notices, headings and clauses: label, wording, and the phrase that must be present.
 NOTICES = [
     ("agpl", "licensed under the gnu affero general public license", "affero general public license"),
+    ("agpl", "gnu affero general public license version 3 19 november 2007", "affero general public license"),
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
+    ("apache-2.0", "apache license version 2 0 january 2004", "apache license version 2"),
+    ("artistic-2.0", "the artistic license 2 0 copyright c 2000 2006 the perl foundation", "artistic license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "source and binary forms"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions",
+     "redistributions of source code"),
+    ("bsl-1.0", "boost software license version 1 0 august 17th 2003", "boost software license"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license",
+     "creative commons attribution noncommercial"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license",
+     "creative commons attribution sharealike"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
+    ("cc0-1.0", "creative commons cc0 1 0 universal public domain dedication", "cc0 1 0 universal"),
+    ("epl", "made available under the terms of the eclipse public license v 2 0", "eclipse public license"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document under the gnu free documentation license",
+     "gnu free documentation license"),
     ("gpl", "licensed under the gnu general public license version 3", "gnu general public license"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license",
+     "gnu general public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+     "with or without fee"),
     ("lgpl", "licensed under the gnu lesser general public license", "lesser general public license"),
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
      "permission is hereby granted"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl-2.0", "mozilla public license version 2 0 1 definitions", "mozilla public license version 2"),
+    ("ofl-1.1", "this font software is licensed under the sil open font license version 1 1", "sil open font license"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable",
+     "in no event will the authors be held liable"),
 ]
 
 # Key phrases that name a licence without the rest of the notice, and their labels when they stand alone.
 NAMES = {"apache license": "apache", "mit license": "mit", "mozilla public license": "mpl"}
 
+# No notice has more words, so a place where one would start is never lower than minus this.
+_BEFORE = 1000
+
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -92,12 +117,13 @@ def _phrase_places(words: Column) -> Column:
 def _notices_found(words: Column, index: list[dict], least: float) -> Column:
     """``label`` and ``score`` for every place where a notice is recognised."""
     notices, postings = _notice_column(index), _posting_column(index)
+    # A vote is one number, as Spark tells numbers apart by hashing, but structs by comparing all pairs.
     votes = F.array_distinct(F.flatten(F.filter(F.transform(words, lambda word, i: F.transform(
-        F.try_element_at(postings, word), lambda p: F.struct(p["notice"].alias("notice"), (i - p["at"]).alias("start")))),
+        F.try_element_at(postings, word), lambda p: (i - p["at"] + _BEFORE).cast("long") * len(index) + p["notice"])),
         lambda places: places.isNotNull())))
 
     def judged(vote: Column) -> Column:
-        notice, start = notices[vote["notice"]], vote["start"]
+        notice, start = notices[(vote % len(index)).cast("int")], (F.floor(vote / len(index)) - _BEFORE).cast("int")
         shared = F.filter(notice["rare"], lambda r: F.get(words, start + r["at"]) == r["word"])
 
         def weight(of: Column) -> Column:
