@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,7 @@ from alertsmith.plans.staging import small_batches, stored
 FAN = 8
 HEIGHT = 4
 PROOF = "array<struct<left:string,right:string>>"
+_HANDED_DOWN = ("proof", "subroot", "root")
 
 
 def joined_digest(digests: list[str]) -> str:
@@ -84,14 +86,15 @@ def _numbered(rows: DataFrame, order: list[str], label: str) -> DataFrame:
             .withColumn("place", F.col("__at") + F.col("__shift")).drop("__at", "__task", "__shift"))
 
 
-def _with_proofs(nodes: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-    """The top of each tree as ``tree`` and ``digest``, and the given nodes with their ``proof`` up to it.
+def _proven(nodes: DataFrame, label: str, beyond: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The given nodes with their ``proof``, ``subroot`` and ``root``.
 
     ``nodes`` has the columns that ``_numbered`` adds, ``digest`` and any others.
+    ``beyond`` says for the top nodes of the trees (``tree``, ``digest``) what their own proof,
+    subroot and root are, which the nodes below them take over.
     """
-    small_batches(nodes.sparkSession)
-    block = F.floor(F.col("place") / FAN ** HEIGHT)
-    nodes = nodes.withColumn("levels", F.least(F.lit(HEIGHT), _levels(F.col("nodes")))).withColumn("block", block)
+    nodes = (nodes.withColumn("levels", F.least(F.lit(HEIGHT), _levels(F.col("nodes"))))
+             .withColumn("block", F.floor(F.col("place") / FAN ** HEIGHT)))
 
     def up(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")
@@ -99,27 +102,28 @@ def _with_proofs(nodes: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
         return pd.DataFrame({"tree": rows["tree"].iloc[:1], "place": rows["block"].iloc[:1],
                              "nodes": -(-rows["nodes"].iloc[:1] // FAN ** HEIGHT), "digest": digest})
 
+    small_batches(nodes.sparkSession)
     tops = stored(nodes.select("tree", "place", "nodes", "digest", "levels", "block").groupBy("tree", "block")
                   .applyInPandas(up, "tree string, place long, nodes long, digest string"), label)
     if tops.where("nodes > 1").isEmpty():
-        above = tops.select("tree", F.col("place").alias("block"), F.array().cast(PROOF).alias("proof"))
+        above = beyond(tops.select("tree", "digest")).withColumn("place", F.lit(0).cast("long"))
     else:
-        tops, proven = _with_proofs(tops, label)
-        above = proven.select("tree", F.col("place").alias("block"), "proof")
-    columns = [c for c in nodes.columns if c not in ("levels", "block", "nodes", "place")]
+        above = _proven(tops, label, beyond)
+    above = above.select("tree", F.col("place").alias("block"), *_HANDED_DOWN)
+    columns = [c for c in nodes.columns if c not in ("levels", "block", "nodes")]
 
-    def down(rows: pd.DataFrame, suffix: pd.DataFrame) -> pd.DataFrame:
+    def down(rows: pd.DataFrame, top: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")
         levels = int(rows["levels"].iat[0])
         _, children = sweep_up(rows["digest"].tolist(), levels)
-        known = tuple((p["left"], p["right"]) for p in suffix["proof"].iat[0])
+        known = tuple((p["left"], p["right"]) for p in top["proof"].iat[0])
         proofs = [[{"left": a, "right": b} for a, b in p] for p in sweep_down(children, levels, known)]
-        return rows[["place", *columns]].assign(proof=pd.Series(proofs, index=rows.index, dtype=object))
+        return rows[columns].assign(proof=pd.Series(proofs, index=rows.index, dtype=object),
+                                    subroot=top["subroot"].iat[0], root=top["root"].iat[0])
 
     kinds = ", ".join(f"`{c}` {nodes.schema[c].dataType.simpleString()}" for c in columns)
-    proven = (nodes.groupBy("tree", "block").cogroup(above.groupBy("tree", "block"))
-              .applyInPandas(down, f"place long, {kinds}, proof {PROOF}"))
-    return tops.select("tree", "digest"), proven
+    return (nodes.groupBy("tree", "block").cogroup(above.groupBy("tree", "block"))
+            .applyInPandas(down, f"{kinds}, proof {PROOF}, subroot string, root string"))
 
 
 def prove(leaves: DataFrame, group_col: str, order_col: str, leaf_col: str) -> DataFrame:
@@ -131,16 +135,19 @@ def prove(leaves: DataFrame, group_col: str, order_col: str, leaf_col: str) -> D
     top, and a single group's top is the root. An empty table gives an empty result. Columns
     called ``proof``, ``subroot`` or ``root`` are replaced.
     """
-    own = [c for c in leaves.columns if c not in ("proof", "subroot", "root")]
+    own = [c for c in leaves.columns if c not in _HANDED_DOWN]
     rows = leaves.select(F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit("")).alias("tree"),
                          F.col(leaf_col).alias("digest"), F.col(order_col).alias("order"), F.struct(*own).alias("row"))
-    subroots, proven = _with_proofs(_numbered(rows, ["order", "digest"], "leaves").drop("order"), "subtrees")
-    groups = _numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest"), ["group"], "groups")
-    root, tops = _with_proofs(groups, "root")
-    tops = tops.join(root.select("tree", F.col("digest").alias("root")), "tree").select(
-        F.col("group").alias("tree"), F.col("digest").alias("subroot"), F.col("proof").alias("above"), "root")
-    return (proven.join(tops, "tree")
-            .select("row.*", F.concat("proof", "above").alias("proof"), "subroot", "root"))
+
+    def whole(top: DataFrame) -> DataFrame:
+        return top.select("tree", F.array().cast(PROOF).alias("proof"), F.lit("").alias("subroot"), F.col("digest").alias("root"))
+
+    def groups(tops: DataFrame) -> DataFrame:
+        named = _numbered(tops.select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest"), ["group"], "groups")
+        return _proven(named, "root", whole).select(F.col("group").alias("tree"), "proof", F.col("digest").alias("subroot"), "root")
+
+    return (_proven(_numbered(rows, ["order", "digest"], "leaves").drop("order"), "subtrees", groups)
+            .select("row.*", *_HANDED_DOWN))
 
 
 def folded(leaf: Column, proof: Column) -> Column:
