@@ -6,7 +6,9 @@ network is a permutation: a card number becomes another valid card number, a
 date another date, and equal values get equal pseudonyms in all documents,
 however they are written. Only the holder of the key can undo it.
 
-Numbers that don't pass their format's own test stay as they are.
+Numbers that don't pass their format's own test stay as they are, but for card
+numbers of 16 digits: with a wrong check digit they count as mistyped, and their
+pseudonyms are wrong in the same way.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEY_SETTING = "alertsmith.pseudonym.key"
+# Spark blanks out settings with "secret" in their names wherever it shows or logs them.
+KEY_SETTING = "alertsmith.pseudonym.secret"
 ROUNDS = 8
 
 _MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
@@ -43,11 +46,16 @@ def session_key(spark: SparkSession) -> str:
     return key
 
 
-def _digest(key: str, kind: str, turn: Column, value: Column) -> Column:
+def _unseen(spark: SparkSession, key: str) -> Column:
+    """The key as a column whose value no query plan shows, unlike that of a literal."""
+    return spark.createDataFrame([(key,)], "secret string").coalesce(1).scalar()
+
+
+def _digest(key: Column | str, kind: str, turn: Column, value: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), turn.cast("string"), value.cast("string")), 256)
 
 
-def permuted(key: str, kind: str, left: Column, right: Column, lefts: Column, rights: Column) -> Column:
+def permuted(key: Column | str, kind: str, left: Column, right: Column, lefts: Column, rights: Column) -> Column:
     """A keyed permutation of the pairs below ``lefts`` and ``rights``, as a struct of ``l`` and ``r``."""
 
     def shifted(own: Column, other: Column, turn: Column, size: Column) -> Column:
@@ -80,7 +88,7 @@ def _digit(digits: Column, at: Column) -> Column:
     return F.substring(digits, at, F.lit(1)).cast("int")
 
 
-def _card(key: str, digits: Column) -> Column:
+def _card(key: Column | str, digits: Column) -> Column:
     """Another number of the same length whose check digit is as right or wrong as before.
 
     A wrong check digit is taken for a typing error in a number of 16 digits; others with one give null.
@@ -92,7 +100,7 @@ def _card(key: str, digits: Column) -> Column:
     return F.when((error == 0) | (F.length(digits) == 16), whole[0])
 
 
-def _phone(key: str, digits: Column) -> Column:
+def _phone(key: Column | str, digits: Column) -> Column:
     """Another subscriber of the North American plan; the country code stays."""
     own = F.right(digits, F.lit(10))
     pair = permuted(key, "phone", _part(own, 1, 3), _part(own, 4, 7) - 2_000_000, F.lit(1000), F.lit(8_000_000))
@@ -100,7 +108,7 @@ def _phone(key: str, digits: Column) -> Column:
     return F.concat(F.when(F.length(digits) == 11, F.lit("1")).otherwise(F.lit("")), number[0])
 
 
-def _social(key: str, digits: Column) -> Column:
+def _social(key: Column | str, digits: Column) -> Column:
     """Another social security number; areas 000, 666 and 900 on, group 00 and serial 0000 don't exist."""
     area, group, serial = _part(digits, 1, 3), _part(digits, 4, 2), _part(digits, 6, 4)
     pair = permuted(key, "social", area - 1 - (area > 666).cast("int"), (group - 1) * 9999 + serial - 1, F.lit(898), F.lit(99 * 9999))
@@ -109,7 +117,7 @@ def _social(key: str, digits: Column) -> Column:
     return F.when((area > 0) & (area != 666) & (area < 900) & (group > 0) & (serial > 0), number[0])
 
 
-def _host(key: str, found: Column) -> Column:
+def _host(key: Column | str, found: Column) -> Column:
     """Another IPv4 address; null if a part is over 255."""
     parts = F.transform(F.split(found, r"\."), lambda p: p.cast("int"))
     pair = permuted(key, "host", parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(1 << 16), F.lit(1 << 16))
@@ -118,7 +126,7 @@ def _host(key: str, found: Column) -> Column:
     return F.when(F.forall(parts, lambda p: p <= 255), address[0])
 
 
-def _date(key: str, found: Column, form: str) -> Column:
+def _date(key: Column | str, found: Column, form: str) -> Column:
     """Another date from 1900 to 2099; null for a day that doesn't exist or lies outside."""
     start, (lefts, rights) = F.lit("1900-01-01").cast("date"), _DAY_PARTS
     day = F.datediff(F.try_to_date(found, form), start)
@@ -139,7 +147,7 @@ def _turned(text: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.filter(F.split(text, ""), lambda c: c != ""), moved), "")
 
 
-def _mail(key: str, found: Column) -> Column:
+def _mail(key: Column | str, found: Column) -> Column:
     """Another name of the same length and make-up at the same domain."""
     name = F.substring_index(found, "@", 1)
     half = F.floor(F.length(name) / 2).cast("int")
@@ -164,7 +172,7 @@ def _in_format(found: Column, digits: Column) -> Column:
             c.between("0", "9"), F.substring(digits, before(i) + 1, F.lit(1))).otherwise(c)), ""))
 
 
-def pseudonym(key: str, found: Column) -> Column:
+def pseudonym(key: Column | str, found: Column) -> Column:
     """The pseudonym of one match of ``ANY``, or the match itself if its format's test fails."""
     digits = F.regexp_replace(found, "[^0-9]", "")
 
@@ -188,12 +196,13 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     numbers, US social security numbers, IPv4 addresses, dates from 1900 to 2099
     (with slashes and the year last: month first, or day first if there is no
     such month), and the names in e-mail addresses. All else in the text stays as it is. A null text stays null with
-    0 replaced. Other columns stay, but for one called ``n_replaced``.
+    0 replaced. Other columns stay, but for one called ``n_replaced``. The key
+    shows up neither in the plan nor in Spark's event log.
     """
     own = [c for c in docs.columns if c != "n_replaced"]
     text = F.col(text_col).cast("string")
-    rows = docs.select(*own, F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("__found"))
-    rows = rows.withColumn("__new", F.when(F.size("__found") > 0, F.transform("__found", lambda m: pseudonym(key, m))))
+    rows = docs.select(*own, _unseen(docs.sparkSession, key).alias("__key"), F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("__found"))
+    rows = rows.withColumn("__new", F.when(F.size("__found") > 0, F.transform("__found", lambda m: pseudonym(F.col("__key"), m))))
     joined = F.array_join(F.flatten(F.zip_with(F.split(text, ANY, -1), F.col("__new"),
                                                lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     changed = F.size(F.filter(F.zip_with("__found", "__new", lambda a, b: a != b), lambda x: x))
