@@ -85,7 +85,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = 128 << 20, l
     the largest page_id keeps the payload. A null html is an empty payload, a
     null URL becomes ``about:blank``, and characters that a header can't hold are
     percent-encoded. Rows without a page_id are left out; of rows that share
-    one, each gets a record. ``folder`` is any file system that pyarrow opens.
+    one, each gets a record. An empty table gives an empty index. ``folder`` is any file system that pyarrow opens.
     """
     moment = (written_at or datetime.datetime.now(datetime.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
@@ -128,9 +128,12 @@ def read_archives(index: DataFrame, folder: str, gap: int = 64 << 10, read_bytes
     """The records that the rows of ``index`` point at, as a table.
 
     Ranges that lie at most ``gap`` bytes apart are read at once, up to
-    ``read_bytes``. Revisit records have a null payload, but the size and digest
-    of the full one.
+    ``read_bytes``, and the chosen records are dealt to tasks by about as many bytes.
+    Revisit records have a null payload, but the size and digest of the full one. An
+    empty index gives an empty table.
     """
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // read_bytes))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, root = fs.FileSystem.from_uri(folder)
@@ -152,7 +155,7 @@ def read_archives(index: DataFrame, folder: str, gap: int = 64 << 10, read_bytes
                 at = stop
 
     places = index.select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInPandas(read, _RECORD)
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInPandas(read, _RECORD)
 
 
 def archived_pages(spark, sf_dir: str) -> DataFrame:
