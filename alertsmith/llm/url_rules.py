@@ -111,7 +111,8 @@ def word_holders(addresses: DataFrame, rules: tuple[UrlRule, ...]) -> dict[str,
     words = sorted(set().union(*(certain_words(r.text) for r in rules)))
     if not words:
         return {}
-    known = addresses.sparkSession.createDataFrame([(w,) for w in words], "word string")
+    # The words come from the list of rules, which every task holds anyway.
+    known = F.broadcast(addresses.sparkSession.createDataFrame([(w,) for w in words], "word string"))
     held = addresses.select(F.explode(F.array_distinct(F.split(F.lower("address"), "[^0-9a-z]+"))).alias("word"))
     return {r["word"]: r["n"] for r in held.join(known, "word").groupBy("word").agg(F.count("*").alias("n")).collect()}
 
