@@ -31,6 +31,9 @@ LOG_TIME_FORMATS = (
     ("yyyy-MM-dd HH:mm:ss", True),
 )
 
+# ISO times as other tools write them: a fraction and an offset may be missing.
+ISO_TIME_FORMATS = LOG_TIME_FORMATS[:2] + (("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]", True),)
+
 
 def _parse(c: Column, formats) -> Column:
     attempts = []
@@ -50,3 +53,8 @@ def parse_alert_time(c: Column) -> Column:
 def parse_log_time(c: Column) -> Column:
     """Trimmed log timestamp cell as an instant, else null."""
     return _parse(strip_ws(c), LOG_TIME_FORMATS)
+
+
+def parse_iso_time(c: Column) -> Column:
+    """An ISO date-time as an instant, UTC without an offset, else null."""
+    return _parse(c, ISO_TIME_FORMATS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from alertsmith import config
 from alertsmith.functions.addresses import is_private, is_valid_ipv4
 from alertsmith.operators import cleaning, detection, enrichment, extraction, hunting, providers, response, scoring, views
-from alertsmith.plans import sinks, triage as T
+from alertsmith.plans import daily, sinks, triage as T
 from alertsmith.sources import alerts as alert_src
 from alertsmith.sources import catalog, incidents, intel, logs
 from alertsmith.sources.tables import load_table
@@ -345,6 +345,18 @@ def triage_network_logs(spark: SparkSession, d: str, cfg: config.TriageConfig =
     return sinks.run_log_triage(spark, d, cfg)
 
 
+def replay_daily_runs(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    """Metrics of one triage run per landing day; days that ran before are not run again."""
+    return daily.run_days(load_table(spark, d, "raw_alerts"), _feed(spark, d), *_catalog(spark, d),
+                          sinks.output_dir(spark, sinks.dataset_key(d), "daily"), cfg)
+
+
+def import_run_history(spark: SparkSession, d: str, writers: int = 4) -> DataFrame:
+    """The incidents of all runs in the report history, each stored once."""
+    return sinks.import_runs(load_table(spark, d, "report_history"),
+                             sinks.output_dir(spark, sinks.dataset_key(d), "imported_reports"), writers)
+
+
 # --- stored incident views ------------------------------------------------------------------
 
 def _files(spark: SparkSession, d: str) -> DataFrame:

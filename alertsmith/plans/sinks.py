@@ -21,6 +21,7 @@ import os
 import re
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from alertsmith import config
+from alertsmith.functions.json_text import json_object
+from alertsmith.functions.timeparse import parse_iso_time
 from alertsmith.operators import detection
+from alertsmith.plans import history
 from alertsmith.plans import triage as T
 from alertsmith.session import output_dir
 from alertsmith.sources import alerts as alert_src
@@ -152,13 +156,13 @@ def write_incidents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return back.select("incident_id", F.col("summary.alert_id").alias("alert_id"), "event_date")
 
 
-HISTORY_COLUMNS = ("incident_id", "alert_name", "severity", "score", "timestamp", "mitre_tactic",
-                   "raw_report_json")
+HISTORY = ("incident_id string, alert_name string, severity string, score double, timestamp timestamp, "
+           "mitre_tactic string, raw_report_json string")
 
 
 def seed_history(files: DataFrame) -> DataFrame:
-    """History rows of stored incident files that parse, one per incident id
-    (the first file by path wins when two files hold one id)."""
+    """History rows of stored incident files that parse, one per incident id: the
+    file changed first counts, among those changed at once the one with the smallest path."""
     docs = incident_src.valid_incidents(files)
     s = F.col("doc.summary")
     rows = docs.select(
@@ -168,9 +172,8 @@ def seed_history(files: DataFrame) -> DataFrame:
                      ("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XX")])
          .alias("timestamp"),
         s["mitre_primary_tactic"].alias("mitre_tactic"), F.col("content").alias("raw_report_json"),
-        "file_path")
-    return (rows.groupBy("incident_id").agg(F.min_by(F.struct(*HISTORY_COLUMNS[1:]), F.col("file_path")).alias("r"))
-            .select("incident_id", "r.*"))
+        "modified_at", "file_path")
+    return history.first_of_each(rows, "incident_id", "modified_at", "file_path").drop("modified_at", "file_path")
 
 
 def history_rows(docs: DataFrame) -> DataFrame:
@@ -179,32 +182,54 @@ def history_rows(docs: DataFrame) -> DataFrame:
         "incident_id", F.col("summary.name").alias("alert_name"), F.col("summary.severity").alias("severity"),
         F.col("summary.score").alias("score"), F.col("event_time").alias("timestamp"),
         F.col("summary.mitre_primary_tactic").alias("mitre_tactic"),
-        F.to_json(F.struct(*[c for c in docs.columns if c not in ("event_date", "alert_id", "event_time")]),
-                  {"ignoreNullFields": "false"}).alias("raw_report_json"))
+        F.to_json(F.struct(*[c for c in docs.columns if c not in ("event_date", "alert_id", "event_time", "run")]),
+                  {"ignoreNullFields": "false"}).alias("raw_report_json"), *(["run"] if "run" in docs.columns else []))
 
 
-def read_history(spark: SparkSession, root: str) -> DataFrame:
-    paths = published(spark, root)
-    schema = ("incident_id string, alert_name string, severity string, score double, timestamp timestamp, "
-              "mitre_tactic string, raw_report_json string")
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def import_runs(reports: DataFrame, root: str, writers: int = 4) -> DataFrame:
+    """Bring the incidents of many earlier triage runs into one history, several runs at a time.
+
+    A run is told by the text ``generated_at`` in its documents; rows without
+    one, also those with a broken document, form a run of their own. Returned is the whole
+    history, one row per incident id: of repeated ones that with the smallest
+    ``row_id``, whichever run came first. Runs that are already stored are skipped.
+    """
+    doc = json_object(F.col("raw_report_json"), "generated_at:variant")
+    rows = reports.withColumn("doc", doc).withColumn("generated_at", F.when(
+        F.schema_of_variant("doc.generated_at") == "STRING", F.col("doc.generated_at").cast("string")))
+    rows = rows.select("incident_id", "row_id", "generated_at", "alert_name", "severity", "score",
+                       parse_iso_time(F.col("timestamp")).alias("timestamp"), "mitre_tactic", "raw_report_json",
+                       F.coalesce(F.concat(F.lit("at-"), F.sha1("generated_at")), F.lit("undated")).alias("run"))
+    runs = sorted(r["run"] for r in rows.select("run").distinct().collect())
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(lambda part: history.append_runs(rows, root, F.col("run"), part), [runs[i::writers] for i in range(writers)]))
+    schema = "incident_id string, row_id long, generated_at string, " + HISTORY.split(", ", 1)[1]
+    return history.first_of_each(history.read_runs(reports.sparkSession, root, schema), "incident_id", "row_id").drop("run", "number")
+
+
+def _content_key(files: DataFrame) -> str:
+    """Changes with the rows of the table."""
+    found = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).alias("h")).first()
+    return hashlib.sha1(f"{found['n']} {found['h']}".encode()).hexdigest()[:12]
 
 
 def append_incident_history(spark: SparkSession, docs: DataFrame, files: DataFrame, folder: str,
                             run: str, view: str = "incident_reports") -> DataFrame:
-    """Append this run's incidents to the Parquet history, refusing ids already
-    stored; the history starts from the stored incident files. Registers the
-    whole history as a temporary SQL view and returns it."""
+    """Append this run's incidents to the history, which starts from the stored incident files.
+
+    Of an incident id that several runs bring, the row stored first counts for
+    good. The temporary SQL view ``view`` shows the whole history, also of other
+    runs that share the folder. Returned are the files' incidents and this
+    run's, whatever else is stored.
+    """
     root = os.path.join(folder, "incident_reports")
-    publish_once(spark, os.path.join(root, "seed"), _parquet(seed_history(files)))
-    stored = read_history(spark, root)
-    fresh = history_rows(docs).join(stored.select("incident_id"), "incident_id", "left_anti")
-    publish_once(spark, os.path.join(root, f"run={run}"), _parquet(fresh))
-    history = read_history(spark, root)
-    history.createOrReplaceTempView(view)
-    return history
+    seed = f"files-{_content_key(files)}"
+    history.append_runs(seed_history(files), root, F.lit(seed), [seed])
+    history.append_runs(history_rows(docs), root, F.lit(run), [run])
+    stored = history.read_runs(spark, root, HISTORY)
+    history.first_of_each(stored, "incident_id", "number").drop("run", "number").createOrReplaceTempView(view)
+    own = history.read_runs(spark, root, HISTORY, [seed, run]).withColumn("later", F.col("run") != seed)
+    return history.first_of_each(own, "incident_id", "later").drop("run", "number", "later")
 
 
 def append_audit(spark: SparkSession, actions: DataFrame, folder: str, run: str,

@@ -2,7 +2,8 @@
 
 Input is a table of alerts with the columns of :data:`ALERT_COLUMNS`, where
 ``seq`` orders alerts as they were landed (record_id for alert files, rule and
-anchor row for detections). Everything downstream is keyed by ``alert_id``:
+anchor row for detections). Alerts of several runs can be triaged together if a
+column ``run_ts`` holds the time of each alert's run. Everything downstream is keyed by ``alert_id``:
 
 * indicators, per alert (``scope='alert'``) or first sighting in the run
   (``scope='run'``),
@@ -63,7 +64,8 @@ def triage(alerts: DataFrame, feed_reports: DataFrame, techniques: DataFrame, li
     is recomputed from lineage. Jobs that write outputs pass ``iocs`` read back from a written
     table instead, which also cuts the lineage.
     """
-    alerts = alerts.select(*ALERT_COLUMNS)
+    timed = [c for c in ("run_ts",) if c in alerts.columns]
+    alerts = alerts.select(*ALERT_COLUMNS, *timed)
     if iocs is None:
         if reuse:
             alerts = alerts.persist(StorageLevel.MEMORY_AND_DISK)
@@ -76,7 +78,7 @@ def triage(alerts: DataFrame, feed_reports: DataFrame, techniques: DataFrame, li
     evidence = enrichment.alert_evidence(alerts, reports, cfg)
     scored = scoring.score_alerts(
         alerts.select("alert_id", "alert_name", "alert_type", "source", "severity_hint", "mitre_tactic",
-                      "src_ip", "dst_ip").join(evidence, "alert_id"), cfg)
+                      "src_ip", "dst_ip", *timed).join(evidence, "alert_id"), cfg)
     scored = scored.withColumn("recommended_action", scoring.recommended_action(F.col("severity"), cfg))
     if reuse:
         scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
@@ -86,8 +88,8 @@ def triage(alerts: DataFrame, feed_reports: DataFrame, techniques: DataFrame, li
     return Triage(cfg, alerts, iocs, reports, evidence, scored, ranked, tactics, actions)
 
 
-def incident_id(cfg: config.TriageConfig) -> Column:
-    return F.concat(F.lit("INC-"), F.col("alert_id"), F.lit(f"-{cfg.run_ts:%Y%m%d%H%M%S}"))
+def incident_id(run_ts: Column) -> Column:
+    return F.concat(F.lit("INC-"), F.col("alert_id"), F.date_format(run_ts, "-yyyyMMddHHmmss"))
 
 
 def _sorted_children(df: DataFrame, order: str, payload: Column, name: str) -> DataFrame:
@@ -136,7 +138,7 @@ def per_alert(t: Triage) -> DataFrame:
               "enrichment_source:string,vt_link:string>>"
     return out.select(
         "*",
-        incident_id(t.cfg).alias("incident_id"),
+        incident_id(response.run_time(t.alerts, t.cfg)).alias("incident_id"),
         F.coalesce("n_iocs", F.lit(0)).cast("bigint").alias("n_iocs_"),
         F.size(F.filter(F.coalesce("intel", F.array().cast(intel_t)), lambda r: r["is_malicious"]))
          .cast("bigint").alias("n_malicious"),
@@ -165,7 +167,7 @@ def incident_documents(rows: DataFrame, cfg: config.TriageConfig = config.DEFAUL
     """The nested incident document per alert, plus ``event_date`` for partitioning."""
     return rows.select(
         "incident_id",
-        F.date_format(F.lit(cfg.run_ts).cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ssXXX").alias("generated_at"),
+        F.date_format(response.run_time(rows, cfg), "yyyy-MM-dd'T'HH:mm:ssXXX").alias("generated_at"),
         F.lit("Triage_Complete").alias("status"),
         F.struct(F.col("alert_id"), F.col("alert_name").alias("name"), "severity", "score", "source",
                  F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("timestamp"),
@@ -183,7 +185,7 @@ def incident_documents(rows: DataFrame, cfg: config.TriageConfig = config.DEFAUL
 def build_incidents(rows: DataFrame, cfg: config.TriageConfig = config.DEFAULT) -> DataFrame:
     """Flat view of each incident document, with its child arrays as id lists."""
     return rows.select(
-        "incident_id", F.lit(cfg.run_ts).cast("timestamp").alias("generated_at"),
+        "incident_id", response.run_time(rows, cfg).alias("generated_at"),
         F.lit("Triage_Complete").alias("status"), "alert_id", "alert_name", "severity", "score", "source",
         "event_time", F.col("final_tactic").alias("mitre_tactic"), "raw_log", "src_ip", "dst_ip", "user",
         F.transform("intel", lambda e: e["ioc_value"]).alias("intel_values"),
@@ -227,10 +229,10 @@ def notification_payloads(rows: DataFrame, raw_log_chars: int = 160, indicators_
 
 
 def run_metrics(rows: DataFrame, cfg: config.TriageConfig = config.DEFAULT,
-                enrichment_source: str = "local_cache") -> DataFrame:
-    """One row of run totals; every severity count is present, zeros included."""
+                enrichment_source: str = "local_cache", by: tuple[str, ...] = ()) -> DataFrame:
+    """One row of totals per run (column names in ``by``); every severity count is present, zeros included."""
     sev = [label for label, _ in cfg.severity_floors]
-    return rows.agg(
+    return rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_alerts"),
         F.coalesce(F.sum("n_iocs"), F.lit(0)).cast("bigint").alias("total_iocs"),
         F.coalesce(F.sum("n_malicious"), F.lit(0)).cast("bigint").alias("malicious_iocs"),

@@ -73,10 +73,10 @@ def parse_incidents(files: DataFrame) -> DataFrame:
     and the original ``content``. A file is corrupt unless it is a JSON object
     holding a string incident_id; empty and truncated files are corrupt."""
     fields = INCIDENT_DOC.simpleString()[len("struct<"):-1].replace("incident_id:string", "incident_id:variant", 1)
-    parsed = files.select("file_path", "content", json_object(F.col("content"), fields).alias("doc"))
+    parsed = files.select("file_path", "modified_at", "content", json_object(F.col("content"), fields).alias("doc"))
     named = F.coalesce(F.schema_of_variant("doc.incident_id") == "STRING", F.lit(False))
     return parsed.select(
-        "file_path", "content", (~named).alias("corrupt"),
+        "file_path", "modified_at", "content", (~named).alias("corrupt"),
         F.when(named, F.struct(F.col("doc.incident_id").cast("string").alias("incident_id"),
                                *[F.col(f"doc.{f}") for f in INCIDENT_DOC.names[1:]])).alias("doc"),
     )
@@ -101,7 +101,7 @@ def read_incidents(files: DataFrame) -> DataFrame:
 
 def valid_incidents(files: DataFrame) -> DataFrame:
     """Parsed documents of the files that are not corrupt (corrupt ones are skipped)."""
-    return parse_incidents(files).filter(~F.col("corrupt")).select("file_path", "content", "doc")
+    return parse_incidents(files).filter(~F.col("corrupt")).select("file_path", "modified_at", "content", "doc")
 
 
 # DuckDB statement of the corrupt flag and headline fields over a view
