@@ -44,10 +44,14 @@ def claim_alert_ids(parsed: DataFrame) -> DataFrame:
     all its fields; ``alert_id`` is the trimmed id.
 
     Only ids are aggregated, with a partial ``min`` in each map task; the texts
-    are fetched afterwards for the records that won.
+    are fetched afterwards for the records that won. They are dealt to a fixed
+    number of tasks: searching them takes far more time than their size suggests, so
+    Spark must not merge the partitions.
     """
     fields = ["record_id", "file_name", *[f for f in ALERT_FIELDS if f != "alert_id"], "body"]
-    return dedup_alerts(parsed).join(parsed.select(*fields), "record_id").select("alert_id", *fields)
+    tasks = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = parsed.select(*fields).repartition(tasks, "record_id")
+    return dedup_alerts(parsed).join(texts, "record_id").select("alert_id", *fields)
 
 
 def dedup_alerts(parsed: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def run_days(records: DataFrame, feed: DataFrame, techniques: DataFrame, links:
         days, parsed = own.select("record_id", "run"), read_alerts(own)
         claims = stored(_new_claims(parsed, days, history.read_runs(spark, roots["claims"], CLAIMS)), "day-claims")
         history.append_runs(claims, roots["claims"], F.col("run"), new)
-        timed = cleaning.with_event_time(claims.join(parsed.drop("alert_id"), "record_id"))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        timed = cleaning.with_event_time(claims.join(parsed.drop("alert_id").repartition(tasks, "record_id"), "record_id"))
         rejects = cleaning.alert_rejects(cleaning.tag_records(parsed), timed).join(days, "record_id")
         history.append_runs(rejects, roots["rejects"], F.col("run"), new)
         run_ts = F.date_add(F.col("run").cast("date"), 1).cast("timestamp")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertsmith.functions.json_text import json_object, numbers_as_text
+from alertsmith.functions.text import let
 
 # Fields of an alert record, all read as text (numbers and booleans keep their JSON text).
 ALERT_FIELDS = ("alert_id", "timestamp", "alert_name", "alert_type", "source", "severity_hint",
@@ -22,9 +23,10 @@ def alert_fields(body: Column) -> Column:
 def read_alerts(raw_alerts: DataFrame) -> DataFrame:
     """One row per landed record: ``is_object`` and the named fields (null when
     the key is absent or JSON null, and for bodies that are not JSON objects)."""
-    parsed = raw_alerts.select("record_id", "file_name", "body", alert_fields(F.col("body")).alias("j"))
-    return parsed.select("record_id", "file_name", F.col("j").isNotNull().alias("is_object"),
-                         *[F.col(f"j.{f}").alias(f) for f in ALERT_FIELDS], "body")
+    # A generator's result is worked out once; an expression would be, again, for every condition on a field.
+    record = let(alert_fields(F.col("body")), lambda j: F.struct(
+        j.isNotNull().alias("is_object"), *[j[f].alias(f) for f in ALERT_FIELDS]))
+    return raw_alerts.select("record_id", "file_name", F.inline_outer(F.array(record)), "body")
 
 
 # DuckDB statement of the parsed records over a view ``raw_alerts``, for tests.
