@@ -9,13 +9,15 @@ DataFrame; jobs with side outputs write them under the session's shared folder
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertsmith import config
 from alertsmith.functions.addresses import is_private, is_valid_ipv4
 from alertsmith.operators import cleaning, detection, enrichment, extraction, hunting, providers, response, scoring, views
-from alertsmith.plans import daily, sinks, triage as T
+from alertsmith.plans import daily, history, intel_store, rolling, sinks, triage as T
 from alertsmith.sources import alerts as alert_src
 from alertsmith.sources import catalog, incidents, intel, logs
 from alertsmith.sources.tables import load_table
@@ -439,6 +441,25 @@ def refresh_intel(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -
                                        cfg.intel_ttl_seconds, "api")
     return sinks.append_fresh_intel(spark, d, decision, _responses(spark, d), cfg)
 
+def compact_intel_history(spark: SparkSession, d: str) -> DataFrame:
+    """Periods of equal verdicts per indicator and source, as stored for quick lookups."""
+    folder = sinks.publish_once(spark, sinks.run_folder(spark, d, "intel_periods", CFG),
+                                lambda path: intel_store.write_compacted(load_table(spark, d, "intel_cache"), path))
+    return intel_store.read_compacted(spark, folder).select(
+        "ioc_type", "ioc_value", "enrichment_source", "valid_from", "valid_to", "is_malicious", "entries",
+        F.col("entry_id").alias("last_entry_id"), F.col("fetched_at").alias("last_fetched_at"))
+
+
+def rolling_ioc_counts(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    """Indicators per day and type, and different values over 1, 7 and 30 days; days summarised before are not read again."""
+    root = os.path.join(sinks.run_folder(spark, d, "ioc_days", cfg), "summaries")
+    landed = load_table(spark, d, "raw_alerts").select("record_id", F.to_date("landed_at").alias("day"))
+    done = history.stored_runs(spark, root).select(F.substring("run", 1, 10).cast("date").alias("day"))
+    days = [r["day"] for r in landed.select("day").distinct().join(done, "day", "left_anti").collect()]
+    if days:
+        iocs = _per_alert_iocs(spark, d, cfg=cfg)
+        rolling.summarise_days(iocs.join(landed, iocs["seq"] == landed["record_id"]), root, days)
+    return rolling.rolling_counts(spark, root)
 
 
 # --- questions across incidents and logs ----------------------------------------------------

@@ -1,13 +1,13 @@
 """SSH brute-force counts per source in hourly event-time windows over the log stream.
 
-Each micro-batch's log rows are published once per batch id, so a restart
-neither loses nor repeats rows. Copies are then resolved and windows counted
-over all published rows. A row counts however late it comes, a time far in the
-future has no effect on other rows, and the counts are the same for any split
-into micro-batches.
-
-All cells are kept, as a copy that comes later may have been received earlier
-and then takes the place of the one known so far.
+The stream's state holds, for every log_id, the copy received first, and is kept
+in RocksDB on the executors and in the checkpoint. A micro-batch looks up only
+the ids it brings. Where that changes which row counts, the batch publishes the
+row's source and window, or that it no longer counts. Windows are then counted
+over these few narrow columns; raw rows are neither stored nor read again.
+
+A row counts however late it comes, a time far in the future has no effect on
+other rows, and the counts are the same for any split into micro-batches.
 """
 
 from __future__ import annotations
@@ -20,16 +20,11 @@ from pyspark.sql import functions as F
 from alertsmith import config
 from alertsmith.operators.detection import brute_force_rows
 from alertsmith.plans import sinks
-from alertsmith.sources.logs import bind_logs
-from alertsmith.sources.tables import NETLOGS, table_stream
+from alertsmith.sources.logs import bind_logs, first_received
+from alertsmith.sources.tables import table_stream
+from alertsmith.streaming.state import run_keyed
 
-
-def _first_received(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Of each log_id in ``ids`` the row received first; among equals the one with the smallest cells in table order."""
-    cells = [c for c in NETLOGS.names if c not in ("log_id", "received_at")]
-    return (rows.join(ids, "log_id", "left_semi").groupBy("log_id")
-            .agg(F.min(F.struct("received_at", *[F.coalesce(c, F.lit("")).alias(c) for c in cells])).alias("first"))
-            .select("log_id", "first.*"))
+_CHANGES = "log_id long, src_ip string, window_start timestamp, batch long"
 
 
 def streaming_log_detection(spark: SparkSession, tables_dir: str, source: str | None = None,
@@ -37,22 +32,22 @@ def streaming_log_detection(spark: SparkSession, tables_dir: str, source: str |
                             min_attempts: int | None = None) -> DataFrame:
     threshold = rules.brute_force_min_attempts if min_attempts is None else min_attempts
     root = os.path.join(sinks.dataset_folder(spark, tables_dir), "streams", "log_detection")
-    received = os.path.join(root, "received")
+    changes = os.path.join(root, "changes")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.publish_once(spark, os.path.join(received, f"batch={batch_id:010d}"),
-                           lambda p: batch.write.option("compression", "zstd").parquet(p))
-
-    query = (table_stream(spark, tables_dir, "netlogs", source).writeStream.foreachBatch(per_batch)
-             .option("checkpointLocation", os.path.join(root, "checkpoint-received"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-    paths = sinks.published(spark, received)
-    rows = spark.read.schema(NETLOGS).parquet(*paths) if paths else spark.createDataFrame([], NETLOGS)
-    attempt = brute_force_rows(rules) & F.col("event_time").isNotNull()
-    ids = bind_logs(rows).filter(attempt).select("log_id").distinct()
-    return (bind_logs(_first_received(rows, ids)).filter(attempt)
-            .groupBy("src_ip", F.date_trunc("hour", "event_time").alias("window_start"))
+        counts = brute_force_rows(rules) & F.col("event_time").isNotNull()
+        rows = bind_logs(batch, "copies").withColumn("counts", F.coalesce(counts, F.lit(False)))
+        # Only an id that has come before can have counted until now.
+        changed = rows.filter("counts or copies > 1").select(
+            "log_id", "src_ip", F.when(F.col("counts"), F.date_trunc("hour", "event_time")).alias("window_start"),
+            F.lit(batch_id).cast("long").alias("batch"))
+        sinks.publish_once(spark, os.path.join(changes, f"batch={batch_id:010d}"), lambda p: changed.write.parquet(p))
+
+    run_keyed(first_received(table_stream(spark, tables_dir, "netlogs", source)), per_batch, os.path.join(root, "checkpoint-first-copies"))
+    paths = sinks.published(spark, changes)
+    rows = spark.read.schema(_CHANGES).parquet(*paths) if paths else spark.createDataFrame([], _CHANGES)
+    return (rows.groupBy("log_id").agg(F.max_by(F.struct("src_ip", "window_start"), "batch").alias("now"))
+            .select("log_id", "now.*").filter("window_start is not null")
+            .groupBy("src_ip", "window_start")
             .agg(F.count(F.lit(1)).alias("attempts"), F.max("log_id").alias("last_log_id"))
             .filter(F.col("attempts") >= threshold))
