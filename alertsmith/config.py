@@ -196,8 +196,6 @@ class TriageConfig:
     intel_ttl_seconds: int = 86_400
     # A feed miss reports this many engines and no detections.
     clean_vt_total: int = 89
-    # Largest side, in rows, that a job will broadcast without further checks.
-    broadcast_max_rows: int = 500_000
 
     def with_run_ts(self, run_ts: _dt.datetime) -> "TriageConfig":
         from dataclasses import replace

@@ -48,16 +48,6 @@ def _block_ranges(blocks, exceptions):
 PRIVATE_RANGES = _block_ranges(config.PRIVATE_IPV4_BLOCKS, config.PRIVATE_IPV4_EXCEPTIONS)
 
 
-_RANGES = _block_ranges(config.PRIVATE_IPV4_BLOCKS, config.PRIVATE_IPV4_EXCEPTIONS)
-
-
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a one-element array
-    carries it into a lambda), so a costly sub-expression is neither computed
-    nor copied into the plan more than once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _ranges() -> Column:
     return F.array(*[F.struct(F.lit(lo).cast("bigint").alias("lo"), F.lit(hi).cast("bigint").alias("hi"))
                      for lo, hi in PRIVATE_RANGES])

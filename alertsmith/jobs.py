@@ -151,8 +151,7 @@ def ssh_bruteforce_urgency(spark: SparkSession, d: str, cfg: config.TriageConfig
     public = is_valid_ipv4(src) & ~is_private(src)
     feed = _feed(spark, d).select(F.col("ioc_value").alias("src_ip"), "vt_detection_ratio",
                                   "abuse_confidence_score")
-    from alertsmith.session import bounded_broadcast
-    j = bf.join(bounded_broadcast(feed, cfg.broadcast_max_rows), "src_ip", "left")
+    j = bf.join(feed, "src_ip", "left")
     ev = F.when(public, F.col("vt_detection_ratio").isNotNull())
     j = j.select(
         "src_ip", "attempts", F.col("event_time").alias("last_seen"),

@@ -1,7 +1,6 @@
 """ATT&CK technique mapping and tactic backfill.
 
-The catalog and its links are small and fixed, so they are broadcast behind a
-bounded row count; an alert's lookup keys are its type and the distinct types
+The catalog and its links are small and fixed, so Spark broadcasts them. An alert's lookup keys are its type and the distinct types
 of its indicators.
 """
 
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertsmith import config
-from alertsmith.session import bounded_broadcast
 
 
 def map_techniques(alerts: DataFrame, iocs: DataFrame, techniques: DataFrame, links: DataFrame,
@@ -24,7 +22,6 @@ def map_techniques(alerts: DataFrame, iocs: DataFrame, techniques: DataFrame, li
     cat = (links.select("link_kind", "link_key", "technique_id").distinct()
            .join(techniques.select("technique_id", "name", "tactic", "description", "severity"),
                  "technique_id"))
-    cat = bounded_broadcast(cat, cfg.broadcast_max_rows)
     hits = (keys.join(cat, ["link_kind", "link_key"])
             .select("alert_id", "technique_id", "name", "tactic", "description", "severity")
             .dropDuplicates(["alert_id", "technique_id"]))

@@ -1,8 +1,7 @@
 """Threat-intel enrichment from the local feed, and per-alert evidence.
 
 The feed is joined on the indicator value alone, exactly and case-sensitively.
-It is broadcast only when a bounded count proves it small; otherwise the join
-shuffles on the value and adaptive execution splits hot values (one indicator
+Spark broadcasts it if its size allows; otherwise the join shuffles on the value and adaptive execution splits hot values (one indicator
 can appear in a large share of all alerts).
 """
 
@@ -12,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertsmith import config
-from alertsmith.session import bounded_broadcast
 from alertsmith.sources.intel import detection_ratio
 
 # Search link of an indicator on the scan provider's web page.
@@ -36,7 +34,6 @@ def type_risk(c: Column, cfg: config.TriageConfig = config.DEFAULT) -> Column:
 def _lookup(iocs: DataFrame, feed_reports: DataFrame, cfg: config.TriageConfig) -> DataFrame:
     feed = feed_reports.select(F.col("ioc_value").alias("value"), *REPORT_FIELDS,
                                F.lit(True).alias("intel_hit"))
-    feed = bounded_broadcast(feed, cfg.broadcast_max_rows)
     j = iocs.join(feed, "value", "left")
     hit = F.coalesce(F.col("intel_hit"), F.lit(False))
     zero = F.lit(0)
