@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from alertsmith import config
 from alertsmith.functions.addresses import is_private, is_valid_ipv4
-from alertsmith.operators import cleaning, detection, enrichment, extraction, hunting, providers, response, scoring, views
+from alertsmith.operators import (cleaning, detection, enrichment, extraction, hunting, log_context, providers, response,
+                                  scoring, views)
 from alertsmith.plans import daily, history, intel_store, rolling, sinks, triage as T
 from alertsmith.sources import alerts as alert_src
 from alertsmith.sources import catalog, incidents, intel, logs
@@ -440,6 +441,13 @@ def refresh_intel(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -
                                        cfg.intel_ttl_seconds, "api")
     return sinks.append_fresh_intel(spark, d, decision, _responses(spark, d), cfg)
 
+
+def update_feed(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    """Publish the next version of the feed as a table of its own; the landed one stays as it is."""
+    return sinks.publish_feed(spark, providers.update_feed(_feed(spark, d), _responses(spark, d), cfg.run_ts),
+                              sinks.run_folder(spark, d, "feed", cfg))
+
+
 def compact_intel_history(spark: SparkSession, d: str) -> DataFrame:
     """Periods of equal verdicts per indicator and source, as stored for quick lookups."""
     folder = sinks.publish_once(spark, sinks.run_folder(spark, d, "intel_periods", CFG),
@@ -481,3 +489,19 @@ def incident_campaigns(spark: SparkSession, d: str) -> DataFrame:
 
 def exposed_hosts(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
     return hunting.exposed_hosts(read_logs(spark, d), detect_all(spark, d, cfg=cfg), _feed(spark, d))
+
+
+def investigate_alerts(spark: SparkSession, d: str, window_hours: int = 24, cfg: config.TriageConfig = CFG) -> DataFrame:
+    return log_context.investigate_alerts(clean_alerts(spark, d, cfg=cfg), read_logs(spark, d), window_hours)
+
+
+def attack_chains(spark: SparkSession, d: str, gap_hours: int = 72, min_tactics: int = 2,
+                  cfg: config.TriageConfig = CFG) -> DataFrame:
+    t = alert_triage(spark, d, cfg=cfg)
+    alerts = t.alerts.drop("mitre_tactic").join(t.tactics, "alert_id").join(t.scores.select("alert_id", "score"), "alert_id")
+    return hunting.attack_chains(alerts, gap_hours, min_tactics)
+
+
+def alert_patterns(spark: SparkSession, d: str, cfg: config.TriageConfig = CFG) -> DataFrame:
+    t = alert_triage(spark, d, cfg=cfg)
+    return hunting.alert_patterns(t.alerts.join(t.scores.select("alert_id", "severity"), "alert_id"))

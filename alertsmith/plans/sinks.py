@@ -38,7 +38,7 @@ from alertsmith.session import output_dir
 from alertsmith.sources import alerts as alert_src
 from alertsmith.sources import incidents as incident_src
 from alertsmith.sources import intel
-from alertsmith.sources.tables import INTEL_CACHE, load_table, table_path
+from alertsmith.sources.tables import INTEL_CACHE, INTEL_FEED, load_table, table_path
 
 
 # --- folders and write-once publishing ------------------------------------------------------
@@ -251,6 +251,19 @@ def write_outbox(spark: SparkSession, payloads: DataFrame, folder: str) -> DataF
     return spark.read.parquet(path)
 
 
+def publish_feed(spark: SparkSession, updates: DataFrame, folder: str) -> DataFrame:
+    """Write the entries of an updated feed as a landed table ``intel_feed`` in a new folder; return them with their changes.
+
+    Earlier versions stay where they are, so each can still be read.
+    """
+    def write(path: str) -> None:
+        updates.write.parquet(os.path.join(path, "changes"))
+        entries = spark.read.parquet(os.path.join(path, "changes")).select(*INTEL_FEED.names)
+        entries.write.parquet(table_path(path, "intel_feed"))
+
+    return spark.read.parquet(os.path.join(publish_once(spark, os.path.join(folder, "feed"), write), "changes"))
+
+
 # --- end-to-end runs ------------------------------------------------------------------------
 
 def _feed_and_catalog(spark: SparkSession, d: str):
