@@ -9,6 +9,10 @@ Equal fingerprints are folded into one before the search. Where a great many
 distinct fingerprints share a key, they aren't compared pair by pair. They get
 keys with two blanked bits over the whole fingerprint instead. All that share
 such a key are linked for certain, so each needs only one link to the first.
+
+Tables of keys and fingerprints are always joined by shuffling (the hint
+``merge``): their files are compressed so well that Spark would take them for
+small and send all their rows through the driver.
 """
 
 from __future__ import annotations
@@ -61,7 +65,7 @@ def _pair_links(shared: DataFrame) -> DataFrame:
     """Compare the fingerprints that share a key; a pair with an equal half is kept under one of its keys only."""
     a = shared.select("blank", "rest", F.col("bits").alias("bits_a"), F.col("first").alias("a"))
     b = shared.select("blank", "rest", F.col("bits").alias("bits_b"), F.col("first").alias("b"))
-    return (a.join(b, ["blank", "rest"])
+    return (a.join(b.hint("merge"), ["blank", "rest"])
             .where("bits_a < bits_b and bit_count(bits_a ^ bits_b) <= 2")
             .where(f"((bits_a ^ bits_b) & {_half('blank')}) != 0 or blank % {HALF_BITS} = 0")
             .select("a", "b"))
@@ -75,7 +79,7 @@ def _star_links(crowded: DataFrame) -> DataFrame:
              .select("first", "bits", F.explode(masks).alias("mask"))
              .select("first", "mask", F.col("bits").bitwiseAND(F.bitwise_not("mask")).alias("rest")))
     firsts = keyed.groupBy("mask", "rest").agg(F.min("first").alias("b"), F.max("first").alias("last"))
-    return (keyed.join(firsts.where("b < last").drop("last"), ["mask", "rest"])
+    return (keyed.join(firsts.where("b < last").drop("last").hint("merge"), ["mask", "rest"])
             .where(F.col("first") != F.col("b")).select(F.col("first").alias("a"), "b").distinct())
 
 
@@ -97,12 +101,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, crowd: int = 2000,
     keyed = linkable.select("bits", "first", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("blank")).withColumn(
         "rest", F.expr(f"bits & {_half('blank')} & ~shiftleft(1L, blank)"))
     sizes = keyed.groupBy("blank", "rest").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(keyed.join(sizes, ["blank", "rest"]), "shared-keys")
+    shared = stored(keyed.join(sizes.hint("merge"), ["blank", "rest"]), "shared-keys")
     links = _pair_links(shared.where(F.col("size") <= crowd)).union(_star_links(shared.where(F.col("size") > crowd)))
     groups = connected_components(links, "a", "b")
-    known = (distinct.join(groups, distinct["first"] == groups["node"], "left")
+    known = (distinct.join(groups.hint("merge"), distinct["first"] == groups["node"], "left")
              .select("bits", F.coalesce("component", "first").alias("component_id")))
-    return prints.join(known, "bits").select("doc_id", "bits", "component_id")
+    return prints.join(known.hint("merge"), "bits").select("doc_id", "bits", "component_id")
 
 
 def near_copies(spark, sf_dir: str) -> DataFrame:

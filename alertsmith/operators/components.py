@@ -4,7 +4,9 @@ The links are rewired in rounds until every group is a star around its smallest
 member. A round first points the larger neighbours of each node at the smallest
 node it knows, then does the same with its smaller neighbours. Neighbourhoods
 are only ever reduced to their minimum, so a node with millions of links costs
-a partial aggregation, not one huge group.
+a partial aggregation, not one huge group. Joins shuffle (the hint ``merge``):
+links compress so well that Spark would take a large table for a small one and
+send it through the driver.
 """
 
 from __future__ import annotations
@@ -24,13 +26,13 @@ def _to_larger(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo"))).toDF("node", "near")
     least = both.groupBy("node").agg(F.min("near").alias("least"))
     least = least.select("node", F.least("node", "least").alias("least"))
-    return (both.join(least, "node").where(F.col("near") > F.col("node"))
+    return (both.join(least.hint("merge"), "node").where(F.col("near") > F.col("node"))
             .select(F.col("near").alias("hi"), F.col("least").alias("lo")).distinct())
 
 
 def _to_smaller(links: DataFrame) -> DataFrame:
     least = links.groupBy("hi").agg(F.min("lo").alias("least"))
-    moved = (links.join(least, "hi").where(F.col("lo") > F.col("least"))
+    moved = (links.join(least.hint("merge"), "hi").where(F.col("lo") > F.col("least"))
              .select(F.col("lo").alias("hi"), F.col("least").alias("lo")))
     return moved.union(least.select("hi", F.col("least").alias("lo"))).distinct()
 
