@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from alertsmith.functions import patterns
 from alertsmith.operators import extraction as X
 
 
@@ -112,3 +113,11 @@ def test_prefix_sums_at_block_edges(spark):
     df = spark.createDataFrame([(a,) for a in arrays], "a array<int>")
     got = [r[0] for r in df.select(prefix_sums(F.col("a"))).collect()]
     assert got == [list(accumulate(a)) for a in arrays]
+
+
+def test_a_text_is_searched_once_per_pattern(spark):
+    rows = spark.createDataFrame([("a", "mail x@evil.com\x1f1.2.3.4\x1e5.6.7.8")], "alert_id string, raw_log string")
+    found = X.extract_text_iocs(rows)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(p) for p in (patterns.IPV4, patterns.URL, patterns.DOMAIN, patterns.EMAIL)] == [1] * 4
+    assert [r["value"] for r in found.orderBy("ioc_pos").collect()] == ["1.2.3.4", "5.6.7.8", "evil.com", "x@evil.com"]
