@@ -121,3 +121,10 @@ def test_a_text_is_searched_once_per_pattern(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert [plan.count(p) for p in (patterns.IPV4, patterns.URL, patterns.DOMAIN, patterns.EMAIL)] == [1] * 4
     assert [r["value"] for r in found.orderBy("ioc_pos").collect()] == ["1.2.3.4", "5.6.7.8", "evil.com", "x@evil.com"]
+
+
+def test_estimated_counts_read_stored_indicators(spark):
+    iocs = spark.range(9).selectExpr("'ip' as ioc_type", "concat('value ', id % 3) as value").where("value != 'costly search'")
+    counts = X.approx_ioc_summary(iocs)
+    assert "costly search" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, counts.collect()), key=str) == [("ip", 9, 3), (None, 9, 3)]
