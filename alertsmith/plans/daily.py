@@ -60,7 +60,7 @@ def run_days(records: DataFrame, feed: DataFrame, techniques: DataFrame, links:
         history.append_runs(rejects, roots["rejects"], F.col("run"), new)
         run_ts = F.date_add(F.col("run").cast("date"), 1).cast("timestamp")
         alerts = stored(cleaning.normalize_alerts(timed, cfg).join(claims.select("record_id", "run"), "record_id")
-                        .withColumn("seq", F.col("record_id")).withColumn("run_ts", run_ts), "day-alerts")
+                        .withColumn("seq", F.col("record_id")).withColumn("run_ts", run_ts).repartition(tasks, "record_id", "alert_id"), "day-alerts")
         iocs = stored(T.scoped_iocs(alerts, "alert", cfg.context_window), "day-iocs")
         ledger = stored(T.per_alert(T.triage(alerts, feed, techniques, links, cfg, "alert", iocs=iocs)), "day-ledger")
         incidents = T.incident_documents(ledger, cfg).withColumn(

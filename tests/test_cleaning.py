@@ -93,3 +93,11 @@ def test_numbers_keep_their_json_text_and_unicode_escapes_decode(spark):
     bodies = ['{"alert_id": 17, "timestamp": "2026-03-01 00:00:00", "alert_name": "\\u00dcber", "raw_log": true}']
     r = read_alerts(alert_records(spark, bodies)).collect()[0]
     assert (r["alert_id"], r["alert_name"], r["raw_log"], r["is_object"]) == ("17", "Über", "true", True)
+
+
+def test_claimed_texts_are_dealt_to_all_tasks(spark):
+    # Made-up records. Few ids would otherwise leave all texts to a single task.
+    bodies = [f'{{"alert_id": "A-{i}", "timestamp": "2026-03-01T00:00:00Z", "alert_name": "x", "raw_log": "y"}}' for i in range(40)]
+    claims = C.claim_alert_ids(read_alerts(alert_records(spark, bodies)))
+    sizes = claims.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(sizes) == 40 and max(sizes) < 40
