@@ -61,3 +61,10 @@ def test_long_texts_are_searched_for_domains_quickly(spark):
     began = time.monotonic()
     rows = texts.select(F.regexp_extract_all("t", F.lit(DOMAIN), 0).alias("d")).collect()
     assert [r["d"] for r in rows] == [[f"{i}.example.com"] for i in range(4)] and time.monotonic() - began < 20
+
+
+def test_long_runs_of_numbers_and_dots_are_passed_over(spark):
+    texts = spark.range(4).selectExpr("concat(repeat('1.', 12000), ' ', id, '.example.com') as t")
+    began = time.monotonic()
+    rows = texts.select(F.regexp_extract_all("t", F.lit(DOMAIN), 0).alias("d")).collect()
+    assert [r["d"] for r in rows] == [[f"{i}.example.com"] for i in range(4)] and time.monotonic() - began < 20
