@@ -35,3 +35,8 @@ def test_brute_force_scan_reads_only_the_rule_columns(spark, data_dir):
     assert schemas
     for unused in ("url", "attachment", "protocol", "src_port", "bytes"):
         assert all(f"{unused}:" not in s for s in schemas), unused
+
+
+def test_triage_parses_no_record_again_for_its_outputs(spark, data_dir):
+    rows = jobs.recommend_actions(spark, os.path.join(data_dir, "sf0.001"))
+    assert "from_json" not in rows._jdf.queryExecution().optimizedPlan().toString()
