@@ -101,3 +101,11 @@ def test_claimed_texts_are_dealt_to_all_tasks(spark):
     claims = C.claim_alert_ids(read_alerts(alert_records(spark, bodies)))
     sizes = claims.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(sizes) == 40 and max(sizes) < 40
+
+
+def test_records_are_parsed_once_to_claim_their_ids(spark):
+    # Made-up records; the second repeats the first one's id.
+    bodies = [f'{{"alert_id": "{i}", "timestamp": "x", "alert_name": "n", "raw_log": "{n}"}}' for n, i in enumerate(("A", " A", "B"))]
+    claims = C.claim_alert_ids(read_alerts(alert_records(spark, bodies)))
+    assert claims._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 1
+    assert sorted((r["alert_id"], r["raw_log"]) for r in claims.collect()) == [("A", "0"), ("B", "2")]
