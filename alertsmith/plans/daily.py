@@ -56,6 +56,7 @@ def run_days(records: DataFrame, feed: DataFrame, techniques: DataFrame, links:
         history.append_runs(claims, roots["claims"], F.col("run"), new)
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         timed = cleaning.with_event_time(claims.join(parsed.drop("alert_id").repartition(tasks, "record_id"), "record_id"))
+        timed = stored(cleaning.without_read_bodies(timed), "day-records")
         rejects = cleaning.alert_rejects(cleaning.tag_records(parsed), timed).join(days, "record_id")
         history.append_runs(rejects, roots["rejects"], F.col("run"), new)
         run_ts = F.date_add(F.col("run").cast("date"), 1).cast("timestamp")

@@ -109,3 +109,10 @@ def test_records_are_parsed_once_to_claim_their_ids(spark):
     claims = C.claim_alert_ids(read_alerts(alert_records(spark, bodies)))
     assert claims._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 1
     assert sorted((r["alert_id"], r["raw_log"]) for r in claims.collect()) == [("A", "0"), ("B", "2")]
+
+
+def test_stored_claims_keep_only_the_bodies_of_rejects(spark):
+    # Made-up records; the second one's time is no time.
+    bodies = [f'{{"alert_id": "{i}", "timestamp": "{t}", "alert_name": "n", "raw_log": "r"}}' for i, t in (("A", "2026-03-01T00:00:00Z"), ("B", "soon"))]
+    claims = C.without_read_bodies(C.with_event_time(C.claim_alert_ids(read_alerts(alert_records(spark, bodies)))))
+    assert {r["alert_id"]: r["body"] for r in claims.collect()} == {"A": None, "B": bodies[1]}
