@@ -40,3 +40,11 @@ def test_brute_force_scan_reads_only_the_rule_columns(spark, data_dir):
 def test_triage_parses_no_record_again_for_its_outputs(spark, data_dir):
     rows = jobs.recommend_actions(spark, os.path.join(data_dir, "sf0.001"))
     assert "from_json" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ("recommend_actions", "run_metrics"))
+def test_triage_keeps_no_table_in_the_executors_memory(spark, data_dir, name):
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(held())
+    getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")).collect()
+    assert set(held()) <= before

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from alertsmith import config
 from alertsmith.functions.addresses import is_internal, is_private
 from alertsmith.functions.numeric import round_half_even_2
 from alertsmith.operators import scoring
@@ -101,3 +102,14 @@ def test_intel_coverage_against_a_plain_count(spark):
         n, h, m = want.get((src, typ), (0, 0, 0))
         want[(src, typ)] = (n + 1, h + any(x for x, _ in rows[aid]), m + any(y for _, y in rows[aid]))
     assert got == {k: (n, h, m, round(h / n, 4)) for k, (n, h, m) in want.items()}
+
+
+def test_parts_of_listed_values_are_not_rounded_for_every_alert(spark):
+    rows = spark.createDataFrame([("Impact", "EDR"), ("no such tactic", None), (None, "firewall")], "mitre_tactic string, source string")
+    parts = rows.select(*scoring.score_parts()[2::2])
+    cfg = config.DEFAULT
+    assert [tuple(r) for r in parts.collect()] == [
+        (round(cfg.tactic_scores.get(t, cfg.tactic_default) * cfg.weights["tactic"], 2),
+         round(cfg.source_priority.get((s or "").lower(), cfg.source_default) * cfg.weights["source"], 2))
+        for t, s in [("Impact", "EDR"), ("no such tactic", None), (None, "firewall")]]
+    assert "POWER" not in parts._jdf.queryExecution().optimizedPlan().toString()
