@@ -51,7 +51,8 @@ def run_days(records: DataFrame, feed: DataFrame, techniques: DataFrame, links:
     new = [r["run"] for r in landed]
     if new:
         own = dated.where(F.col("run").isin(new))
-        days, parsed = own.select("record_id", "run"), read_alerts(own)
+        # Claims, alerts and rejects each read the records, which take long to parse.
+        days, parsed = own.select("record_id", "run"), stored(read_alerts(own), "day-parsed")
         claims = stored(_new_claims(parsed, days, history.read_runs(spark, roots["claims"], CLAIMS)), "day-claims")
         history.append_runs(claims, roots["claims"], F.col("run"), new)
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -124,3 +124,15 @@ def test_days_run_once_and_remember_claimed_ids(spark, scratch, data_dir):
     totals, one = jobs.run_metrics(spark, tables).first(), whole.values()
     assert [totals[c] for c in daily._COUNTS] == [sum(r[c] for r in one) for c in daily._COUNTS]
     assert {r["run_date"]: r for r in daily.run_days(raw, feed, *catalog, f"{scratch}/steps").collect()} == whole
+
+
+def test_daily_triage_parses_each_record_once(spark, scratch, data_dir, monkeypatch):
+    plans, tag = [], daily.cleaning.tag_records
+
+    def noted(parsed):
+        plans.append(parsed._jdf.queryExecution().optimizedPlan().toString())
+        return tag(parsed)
+
+    monkeypatch.setattr(daily.cleaning, "tag_records", noted)
+    jobs.replay_daily_runs(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(plans) == 1 and "from_json" not in plans[0]
